@@ -1,6 +1,6 @@
 """Column expressions: parsers, tokenizer and row helpers, all JVM-side."""
 
-from .columns import clip, exceeds, is_right_triangle, sum_minus_target, total, year_month
+from .columns import clip, exceeds, is_right_triangle, sum_minus_target, to_int, total, year_month
 from .parse import (
     is_blank,
     is_date_text,
@@ -25,6 +25,7 @@ __all__ = [
     "retype",
     "split_words",
     "sum_minus_target",
+    "to_int",
     "total",
     "year_month",
 ]

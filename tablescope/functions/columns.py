@@ -15,6 +15,15 @@ def year_month(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyy-MM")
 
 
+def to_int(x: Column | str) -> Column:
+    """Integer part, truncated toward zero (7.7 gives 7, -7.7 gives -7).
+
+    Text goes through a double first, so ``'7.7'`` gives 7; overflow, NaN and
+    unparseable text give NULL instead of failing the job.
+    """
+    return _col(x).try_cast("double").try_cast("int")
+
+
 def clip(x: Column | str, lo: float = 0.0, hi: float = 1.0) -> Column:
     """Clamp into ``[lo, hi]``; NULL stays NULL and NaN stays NaN.
 

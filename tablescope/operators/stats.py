@@ -125,9 +125,13 @@ def period_approx_quantiles(
 
 
 def unpivot_values(df: DataFrame, measures, keep=()) -> DataFrame:
-    """Long form ``(*keep, measure, value)`` of the named numeric columns, NULL values dropped."""
+    """Long form ``(*keep, measure, value)`` of the named numeric columns.
+
+    NULL and NaN values are dropped: both count as missing.
+    """
     items = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
-    return df.select(*keep, F.inline(F.array(*items))).where(F.col("value").isNotNull())
+    value = F.col("value")
+    return df.select(*keep, F.inline(F.array(*items))).where(value.isNotNull() & ~F.isnan(value))
 
 
 def exact_quantiles(long: DataFrame, keys, probs) -> DataFrame:
