@@ -2,11 +2,10 @@
 
 The breadth-first search runs level by level as DataFrame joins: the nodes
 found at level ``d`` are joined with the links that point at them to give the
-candidates of level ``d + 1``; candidates already placed are removed with an
-anti join. Each level is checkpointed to the session's shared checkpoint
-folder, which cuts the lineage (a lost executor recomputes one level, not the
-whole search) and keeps the plan size constant however deep the chains go.
-The driver only checks whether a level is empty.
+nodes of level ``d + 1``. Each level is written as a table on shared
+storage and read back, which cuts the lineage (a lost executor recomputes one
+level, not the whole search) and keeps the plan size constant however deep
+the chains go. The driver only reads each level's row count.
 """
 
 from __future__ import annotations
@@ -23,44 +22,82 @@ def links_of(df: DataFrame, child: str, parent: str) -> DataFrame:
     return df.select(c.alias("child"), p.alias("parent")).where(p.isNotNull() & (p != c)).distinct()
 
 
-def distance_to_root(links: DataFrame, nodes: DataFrame) -> DataFrame:
+# Largest frontier, in rows, that is broadcast to the link table instead of shuffled with it.
+BROADCAST_ROWS = 500_000
+
+
+def _sized(df: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Broadcast hint for a side whose row count is known to be at most ``limit``."""
+    return F.broadcast(df) if rows <= limit else df
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at the new folder ``path`` and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def distance_to_root(
+    links: DataFrame, nodes: DataFrame, work_dir: str, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """For every node, the fewest links to any root and the smallest such root.
 
     ``links`` has ``(child, parent)``; ``nodes`` has ``id`` and must hold every
     id that occurs in the links. A root is a node without a link of its own.
     Returns ``(id, depth, root)`` for the nodes that reach a root; nodes that
     only reach cycles are absent.
+
+    Every level is written as a table under ``work_dir`` (a new folder on
+    shared storage) and read back: that cuts the lineage, so a lost executor
+    recomputes one level, and the result is backed by those tables. Children
+    reached at a level are new unless placed at an earlier level other than
+    the roots (a root is never a child), so only those levels are excluded.
+    The driver reads each level's row count; a side of at most
+    ``broadcast_rows`` rows is broadcast, so the link table is not shuffled
+    inside the loop and a parent with very many children does not load one
+    task. Larger sides use a shuffle join.
     """
-    links = links.checkpoint()
+    links = _written(links, f"{work_dir}/links")
     with_link = links.select(F.col("child").alias("id")).distinct()
-    roots = nodes.join(with_link, "id", "left_anti").select("id", F.col("id").alias("root"))
-    frontier = roots.checkpoint()
+    frontier = _written(
+        nodes.join(with_link, "id", "left_anti").select("id", F.col("id").alias("root")), f"{work_dir}/level-0"
+    )
+    size = frontier.count()
     levels = [frontier.select("id", F.lit(0).alias("depth"), "root")]
+    placed, placed_rows = [], 0
     depth = 0
-    while True:
+    while size > 0:
         depth += 1
-        reached = (
-            links.join(frontier.withColumnRenamed("id", "parent"), "parent")
+        parents = _sized(frontier.withColumnRenamed("id", "parent"), size, broadcast_rows)
+        step = (
+            links.join(parents, "parent")
             .groupBy(F.col("child").alias("id"))
             .agg(F.min("root").alias("root"))
         )
-        placed = reduce(DataFrame.unionByName, [lv.select("id") for lv in levels])
-        frontier = reached.join(placed, "id", "left_anti").checkpoint()
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.select("id", F.lit(depth).alias("depth"), "root"))
+        if placed:
+            earlier = reduce(DataFrame.unionByName, [p.select("id") for p in placed])
+            step = step.join(_sized(earlier, placed_rows, broadcast_rows), "id", "left_anti")
+        frontier = _written(step, f"{work_dir}/level-{depth}")
+        size = frontier.count()
+        placed.append(frontier)
+        placed_rows += size
+        if size:
+            levels.append(frontier.select("id", F.lit(depth).alias("depth"), "root"))
     return reduce(DataFrame.unionByName, levels)
 
 
-def chain_depth(df: DataFrame, id_col: str = "patient_id", parent_col: str = "infected_by") -> DataFrame:
+def chain_depth(
+    df: DataFrame, work_dir: str, id_col: str = "patient_id", parent_col: str = "infected_by"
+) -> DataFrame:
     """Per distinct id: ``(id_col, depth, root)``, both NULL when only cycles are reachable.
 
     Ids compare as exact text; a parent absent from ``id_col`` is a root.
+    ``work_dir`` is a new folder on shared storage for the search levels.
     """
     links = links_of(df, id_col, parent_col)
     ids = df.select(F.col(id_col).alias("id")).distinct()
     nodes = ids.unionByName(links.select(F.col("parent").alias("id"))).distinct()
-    found = distance_to_root(links, nodes)
+    found = distance_to_root(links, nodes, work_dir)
     return ids.join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("depth").cast("int").alias("depth"), "root"
     )

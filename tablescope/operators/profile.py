@@ -82,15 +82,18 @@ def date_coverage(df: DataFrame, date_col: Column, label: str) -> DataFrame:
 
 
 def extremes(df: DataFrame, measures, value=parse_number) -> DataFrame:
-    """Smallest and largest parsed value per column: ``(measure, min_value, max_value)``."""
+    """Smallest and largest parsed value per column: ``(measure, min_value, max_value)``.
+
+    Each column is parsed once in a projection; both aggregates read the result.
+    """
+    parsed = df.select(*[value(m).alias(f"x_{i}") for i, m in enumerate(measures)])
     aggs, rows = [], []
     for i, m in enumerate(measures):
-        x = value(m)
-        aggs += [F.min(x).alias(f"lo_{i}"), F.max(x).alias(f"hi_{i}")]
+        aggs += [F.min(f"x_{i}").alias(f"lo_{i}"), F.max(f"x_{i}").alias(f"hi_{i}")]
         rows.append(
             F.struct(F.lit(m).alias("measure"), F.col(f"lo_{i}").alias("min_value"), F.col(f"hi_{i}").alias("max_value"))
         )
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return parsed.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -110,12 +113,17 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 1000) -> DataFr
         f.name: (parse_number(f.name) if isinstance(f.dataType, StringType) else F.col(f.name).cast("double"))
         for f in df.schema.fields
     }
+    # Parse every column once; all statistics of a column read the parsed value.
+    parsed = df.select(
+        *[F.col(c).cast("string").alias(f"t_{i}") for i, c in enumerate(columns)],
+        *[numeric[c].alias(f"x_{i}") for i, c in enumerate(columns)],
+    )
     aggs = []
     for i, c in enumerate(columns):
-        x = numeric[c]
-        text = F.col(c).cast("string")
+        x = F.col(f"x_{i}")
+        text = F.col(f"t_{i}")
         aggs += [
-            F.count(F.col(c)).alias(f"n_{i}"),
+            F.count(text).alias(f"n_{i}"),
             F.avg(x).alias(f"mean_{i}"),
             F.stddev_samp(x).alias(f"sd_{i}"),
             F.min(x).alias(f"min_{i}"),
@@ -146,12 +154,12 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 1000) -> DataFr
         )
         for i, c in enumerate(columns)
     ]
-    summary = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    summary = parsed.agg(*aggs).select(F.inline(F.array(*rows)))
     if not exact:
         return summary
 
-    parsed = df.select(*[numeric[c].alias(c) for c in columns])
-    long = unpivot_values(parsed, columns).withColumnRenamed("measure", "column_name")
+    values = parsed.select(*[F.col(f"x_{i}").alias(c) for i, c in enumerate(columns)])
+    long = unpivot_values(values, columns).withColumnRenamed("measure", "column_name")
     quantiles = exact_quantiles(long, ["column_name"], QUARTILES)
     wide = quantiles.groupBy("column_name").agg(
         *[F.max(F.when(F.col("prob") == F.lit(p), F.col("value"))).alias(name)

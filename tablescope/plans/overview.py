@@ -57,7 +57,8 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """``(table_name, row)``: the first ``n`` rows of each raw table as JSON, to eyeball values."""
-    return profile.union_all([profile.preview(read_table(spark, data_dir, t), t, n) for t in PREVIEW_TABLES])
+    tables = [(t, read_table(spark, data_dir, t, spread=False)) for t in PREVIEW_TABLES]
+    return profile.union_all([profile.preview(df, t, n) for t, df in tables])
 
 
 def _provinces(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -40,13 +40,14 @@ def patient_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.current_state(raw_patients(spark, data_dir), with_versions=True)
 
 
-def infection_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def infection_chain_depth(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """``(patient_id, depth, root)``: fewest infection links back to a source patient.
 
-    Requires the session's checkpoint folder (``spark.checkpoint.dir``): each
-    search level is checkpointed there.
+    Each search level is written under ``work_dir``, by default a new folder
+    under the session's shared checkpoint folder.
     """
-    return graph.chain_depth(raw_patients(spark, data_dir).select("patient_id", "infected_by"))
+    work_dir = work_dir or new_folder(spark, "infection_chains")
+    return graph.chain_depth(raw_patients(spark, data_dir).select("patient_id", "infected_by"), work_dir)
 
 
 def validate_patients(

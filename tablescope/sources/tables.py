@@ -57,9 +57,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan.
+
+    With ``spread``, a table whose scan yields fewer tasks than the cluster
+    has cores (a few large row groups) is spread over the cores first; a
+    large table already has many scan tasks and is left as it is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_out(df) if spread else df
+
+
+def spread_out(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cores when the input has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def patient_info(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,21 @@ def brute_force_depths(pairs, ids):
     return {i: best.get(i, (None, None)) for i in ids}
 
 
-def test_chain_depth_small_graph(spark):
+def test_chain_depth_small_graph(spark, scratch):
     # Made-up links: two roots, a node with two parents, a cycle, a self link and an outside source.
     rows = [("a", None), ("b", "a"), ("c", "b"), ("c", "x"), ("d", "c"), ("e", "f"), ("f", "e"),
             ("g", "g"), ("h", "e"), ("b", "a")]
     df = spark.createDataFrame(rows, "patient_id string, infected_by string")
-    got = {r[0]: (r[1], r[2]) for r in graph.chain_depth(df).collect()}
+    got = {r[0]: (r[1], r[2]) for r in graph.chain_depth(df, f"{scratch}/levels").collect()}
+    small = graph.distance_to_root(
+        graph.links_of(df, "patient_id", "infected_by"),
+        df.select(F.col("patient_id").alias("id")).union(df.select("infected_by")).distinct().dropna(),
+        f"{scratch}/shuffled",
+        broadcast_rows=0,
+    )
+    assert {r["id"]: (r["depth"], r["root"]) for r in small.collect()} == {
+        k: v for k, v in got.items() if v[0] is not None
+    } | {"x": (0, "x")}
     assert got == {"a": (0, "a"), "b": (1, "a"), "c": (1, "x"), "d": (2, "x"), "e": (None, None),
                    "f": (None, None), "g": (0, "g"), "h": (None, None)}
 
