@@ -3,6 +3,6 @@
 ``data_dir`` is the folder holding ``<table>.parquet`` for each input table.
 """
 
-from . import books, overview, panels, patients, search, streams, triangles, weather
+from . import books, customers, overview, panels, patients, search, streams, triangles, weather
 
-__all__ = ["books", "overview", "panels", "patients", "search", "streams", "triangles", "weather"]
+__all__ = ["books", "customers", "overview", "panels", "patients", "search", "streams", "triangles", "weather"]

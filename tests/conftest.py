@@ -23,6 +23,7 @@ TABLES = (
     "book_lines",
     "stop_words",
     "lineitem",
+    "customer",
 )
 
 

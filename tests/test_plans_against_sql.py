@@ -12,9 +12,9 @@ import inspect
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
-from tablescope.plans import books, overview, panels, patients, search, streams, triangles, weather
+from tablescope.plans import books, customers, overview, panels, patients, search, streams, triangles, weather
 
-MODULES = (books, overview, panels, patients, search, triangles, weather)
+MODULES = (books, customers, overview, panels, patients, search, triangles, weather)
 
 # Results whose row order is part of the answer.
 ORDERED = {"book_word_counts", "book_word_frequency", "book_content_word_frequency"}
