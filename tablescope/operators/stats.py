@@ -134,25 +134,45 @@ def unpivot_values(df: DataFrame, measures, keep=()) -> DataFrame:
     return df.select(*keep, F.inline(F.array(*items))).where(value.isNotNull() & ~F.isnan(value))
 
 
-def exact_quantiles(long: DataFrame, keys, probs) -> DataFrame:
-    """Exact quantiles of ``value`` per ``keys``: ``(*keys, prob, value, n_values)``.
+def exact_quantiles(long: DataFrame, keys, probs, buckets: int = 64) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys``: ``(*keys, n_values, prob, value)``.
 
     The quantile for ``p`` is the smallest observed value ``v`` with at least
-    ``p`` of the group's values at most ``v``. The input is first reduced to
-    one count per distinct value (map-side combined), then a running count per
-    group finds the first value whose cumulative share reaches ``p``; the
-    comparison is done in exact decimal arithmetic. The sort is spillable, so
-    a group's distinct values need not fit in memory.
+    ``p`` of the group's values at most ``v``, compared in exact decimal
+    arithmetic (``cum >= p * n``).
+
+    No group is ever sorted in one task. The input is reduced to one count
+    per distinct value (map-side combined). A quantile sketch over each
+    group's distinct values gives up to ``buckets`` value ranges; bucket
+    totals and their running offsets form a small table; the running count
+    inside each bucket is then a window over that bucket alone. A group with
+    very many distinct values is spread over its buckets.
     """
     keys = list(keys)
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("k"))
-    running = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(
+    if buckets > 1:
+        cuts = [i / buckets for i in range(1, buckets)]
+        bounds = counts.groupBy(*keys).agg(
+            F.percentile_approx("value", F.array(*[F.lit(c) for c in cuts]), 10 * buckets).alias("bounds")
+        )
+        bucketed = counts.join(bounds, keys).select(
+            *keys, "value", "k", F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket")
+        )
+    else:
+        bucketed = counts.withColumn("bucket", F.lit(0))
+    totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("k").alias("bucket_n"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
         *keys,
-        "value",
-        F.sum("k").over(running).alias("cum"),
-        F.sum("k").over(whole).alias("n"),
+        "bucket",
+        F.coalesce(F.sum("bucket_n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("bucket_n").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    within = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = bucketed.join(offsets, [*keys, "bucket"]).select(
+        *keys, "value", "n", (F.col("before") + F.sum("k").over(within)).alias("cum")
     )
     picks = []
     for i, p in enumerate(probs):

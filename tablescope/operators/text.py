@@ -82,7 +82,9 @@ def first_tokens(df: DataFrame, order, k: int = 10, column: str = "value") -> Da
     lines = df.where(has_words(column)).select(*order, column).orderBy(*order).limit(k)
     copy = Window.partitionBy(*order).orderBy(F.lit(1))
     numbered = lines.withColumn("copy", F.row_number().over(copy))
-    toks = numbered.select(*order, "copy", F.posexplode(split_words(column)).alias("position", "token"))
+    toks = numbered.select(
+        *order, "copy", F.posexplode(F.slice(split_words(column), 1, k)).alias("position", "token")
+    )
     reading = Window.orderBy(*[F.col(c) for c in order], "copy", "position")
     return (
         toks.withColumn("rank", F.row_number().over(reading).cast("int"))

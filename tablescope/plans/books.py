@@ -39,7 +39,7 @@ def book_word_frequency(spark: SparkSession, data_dir: str, k: int = 25) -> Data
 
 def book_content_word_frequency(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The ``k`` most frequent words once exact stop-word matches are removed."""
-    stops = read_table(spark, data_dir, "stop_words")
+    stops = read_table(spark, data_dir, "stop_words", spread=False)
     return text.top_words(text.word_counts(_lines(spark, data_dir), stop_words=stops), k)
 
 

@@ -21,7 +21,7 @@ CUTOFF = "2020-01-01"
 
 def _searches_from(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
     """Search rows dated on or after ``cutoff`` with a coronavirus value: ``(date, search)``."""
-    df = read_table(spark, data_dir, "search_trend")
+    df = read_table(spark, data_dir, "search_trend", spread=False)
     return (
         df.select(parse_date("date").alias("date"), parse_number("coronavirus").alias("search"))
         .where((F.col("date") >= F.lit(cutoff).cast("date")) & F.col("search").isNotNull())
@@ -116,7 +116,7 @@ def unmatched_case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("in_weather", F.lit(True))
     )
     search_days = (
-        read_table(spark, data_dir, "search_trend").select(parse_date("date").alias("date")).distinct()
+        read_table(spark, data_dir, "search_trend", spread=False).select(parse_date("date").alias("date")).distinct()
         .withColumn("in_search", F.lit(True))
     )
     joined = cases.join(weather_days, "date", "left").join(search_days, "date", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import clip, exceeds, sum_minus_target
 from ..functions.sql import corr_sql, date_sql, number_sql
 from ..operators import compare, stats
+from ..sources.inline import inline_table
 from ..sources.tables import SEARCH_MEASURES, read_table, type_search
 
 CUTOFF = "2020-01-01"
@@ -24,7 +25,8 @@ CO_EXCEEDANCE_PAIRS = (("cold", "flu"), ("cold", "pneumonia"), ("coronavirus", "
 
 
 def typed_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_search(read_table(spark, data_dir, "search_trend"))
+    """Typed search rows; one row per day, so the scan is not spread further."""
+    return type_search(read_table(spark, data_dir, "search_trend", spread=False))
 
 
 def search_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +80,16 @@ def search_period_quantiles(
 def search_period_quantiles_exact(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, probs=PROBS
 ) -> DataFrame:
-    """Exact quantiles (observed values) of each measure before and from ``cutoff`` (24 rows)."""
+    """Exact quantiles (observed values) of each measure before and from ``cutoff`` (24 rows).
+
+    The table holds one row per day, so a period's values are few; they are
+    ranked in one bucket per period and measure.
+    """
     df = typed_search(spark, data_dir).withColumn("period", stats.period_of("date", cutoff))
     long = stats.unpivot_values(df.where(F.col("period").isNotNull()), SEARCH_MEASURES, keep=["period"])
-    found = stats.exact_quantiles(long, ["period", "measure"], probs).drop("n_values")
-    grid = spark.createDataFrame(
-        [(p, m, float(q)) for p in stats.PERIODS for m in SEARCH_MEASURES for q in probs],
-        "period string, measure string, prob double",
+    found = stats.exact_quantiles(long, ["period", "measure"], probs, buckets=1).drop("n_values")
+    grid = inline_table(
+        spark, [(p, m, float(q)) for p in stats.PERIODS for m in SEARCH_MEASURES for q in probs], ["period", "measure", "prob"]
     )
     return grid.join(found, ["period", "measure", "prob"], "left").select("period", "measure", "prob", "value")
 

@@ -9,6 +9,7 @@ from .files import (
     write_lines,
     write_parquet,
 )
+from .inline import inline_table
 from .scratch import new_folder, shared_root
 from .tables import (
     PATIENT_COLUMNS,
@@ -28,6 +29,7 @@ __all__ = [
     "SEARCH_MEASURES",
     "WEATHER_COLUMNS",
     "WEATHER_MEASURES",
+    "inline_table",
     "new_folder",
     "read_csv",
     "read_lines",

@@ -189,3 +189,30 @@ def test_right_triangle_is_exact(spark):
     df = spark.createDataFrame(rows, "a long, b long, c long")
     got = [r[0] for r in df.select(is_right_triangle("a", "b", "c")).collect()]
     assert got == [False, True, True, True, False, None]
+
+
+def test_exact_quantiles_agree_across_bucket_counts(spark):
+    # Made-up values with repeats, spread over several groups and many distinct values.
+    rows = [(g, float((i * 37) % 101) / 4) for g in ("a", "b") for i in range(500)] + [("c", 1.0)] * 3
+    df = spark.createDataFrame(rows, "g string, x double")
+    long = stats.unpivot_values(df, ["x"], keep=["g"])
+    probs = (0.01, 0.25, 0.5, 0.9, 1.0)
+    one = sorted(map(tuple, stats.exact_quantiles(long, ["g"], probs, buckets=1).collect()))
+    many = sorted(map(tuple, stats.exact_quantiles(long, ["g"], probs, buckets=16).collect()))
+    assert one == many
+    for g in ("a", "b"):
+        values = sorted(x for gg, x in rows if gg == g)
+        for p in probs:
+            want = next(v for i, v in enumerate(values) if (i + 1) >= p * len(values))
+            got = next(r[3] for r in one if r[0] == g and r[2] == p)
+            assert got == want
+
+
+def test_inline_table_keeps_types_and_rows(spark):
+    from tablescope.sources import inline_table
+
+    df = inline_table(spark, [("Alice", 1, 8.9), ("Bob", 2, 3.3), ("Charlie", 3, 5.1)], ["name", "id", "rating"])
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("name", "string"), ("id", "int"), ("rating", "double")
+    ]
+    assert round(df.agg(F.avg("rating")).first()[0], 6) == 5.766667
