@@ -80,7 +80,8 @@ def weather_checks() -> dict[str, Column]:
         "date_invalid": parse_date("date").isNull(),
         "avg_temp_missing": is_blank("avg_temp"),
         "avg_temp_invalid": ~is_blank("avg_temp") & ~is_number_text("avg_temp"),
-        "min_above_max": lo.isNotNull() & hi.isNotNull() & (lo > hi),
+        # NULL (not failing) unless both temperatures parse.
+        "min_above_max": lo > hi,
     }
 
 
@@ -103,23 +104,28 @@ def furthest_state(state: Column | str, released: Column) -> Column:
     return F.max(F.struct(rank.alias("rank"), released.alias("released_date")))
 
 
-def current_state(df: DataFrame, id_col: str = "patient_id", with_versions: bool = True) -> DataFrame:
-    """One row per patient: ``(patient_id, state, released_date, n_rows[, n_versions])``.
+def current_state(
+    df: DataFrame, id_col: str = "patient_id", with_versions: bool = True, extra=()
+) -> DataFrame:
+    """One row per patient: ``(patient_id, state, released_date, n_rows[, n_versions], *extra)``.
 
     Verbatim repeats are combined first by grouping whole rows (NULL equal to
     NULL), which also counts distinct versions; the second aggregate folds the
-    versions of each patient.
+    versions of each patient. ``extra`` are further aliased aggregates over a
+    patient's versions (for example its smallest province), computed in the
+    same pass.
     """
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     best = furthest_state("state", parse_date("released_date"))
     aggs = [best.alias("best"), F.sum("copies").alias("n_rows")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))
-    folded = versions.groupBy(id_col).agg(*aggs)
+    extra = list(extra)
+    folded = versions.groupBy(id_col).agg(*aggs, *extra)
     cols = [id_col, F.col("best.rank.state").alias("state"), F.col("best.released_date").alias("released_date"), "n_rows"]
     if with_versions:
         cols.append("n_versions")
-    return folded.select(*cols)
+    return folded.select(*cols, *[c for c in folded.columns if c not in {id_col, "best", "n_rows", "n_versions"}])
 
 
 def station_day_dedup(df: DataFrame) -> DataFrame:

@@ -40,6 +40,30 @@ def patient_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.current_state(raw_patients(spark, data_dir), with_versions=True)
 
 
+def province_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: patients by current state and the share deceased among closed cases.
+
+    ``(province, n_patients, n_isolated, n_released, n_deceased, deceased_share)``.
+    Each patient counts once, with its collapsed current state and its
+    smallest province text (NULL only when every row lacks one);
+    ``deceased_share`` is deceased over released plus deceased, NULL when
+    neither occurs.
+    """
+    per_patient = quality.current_state(
+        raw_patients(spark, data_dir), with_versions=False, extra=[F.min("province").alias("province")]
+    )
+
+    def n(name):
+        return F.count_if(F.col("state") == F.lit(name)).alias(f"n_{name}")
+
+    closed = F.col("n_released") + F.col("n_deceased")
+    return (
+        per_patient.groupBy("province")
+        .agg(F.count(F.lit(1)).alias("n_patients"), n("isolated"), n("released"), n("deceased"))
+        .withColumn("deceased_share", F.try_divide(F.col("n_deceased").cast("double"), closed))
+    )
+
+
 def infection_chain_depth(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """``(patient_id, depth, root)``: fewest infection links back to a source patient.
 
@@ -172,4 +196,18 @@ PATIENT_RETYPE_ROUND_TRIP_SQL = " UNION ALL ".join(
 
 PATIENT_CSV_LOSSLESS_ROUND_TRIP_SQL = "SELECT " + ", ".join(PATIENT_COLUMNS) + " FROM patient_info"
 
+PROVINCE_CASE_OUTCOMES_SQL = f"""
+WITH s AS ({PATIENT_CURRENT_STATE_SQL}),
+h AS (SELECT patient_id, min(province) AS province FROM patient_info GROUP BY patient_id),
+p AS (SELECT h.province, s.state FROM s JOIN h ON s.patient_id = h.patient_id)
+SELECT province, count(*) AS n_patients,
+       count(*) FILTER (WHERE state = 'isolated') AS n_isolated,
+       count(*) FILTER (WHERE state = 'released') AS n_released,
+       count(*) FILTER (WHERE state = 'deceased') AS n_deceased,
+       CASE WHEN count(*) FILTER (WHERE state IN ('released', 'deceased')) > 0
+            THEN count(*) FILTER (WHERE state = 'deceased')::DOUBLE
+                 / count(*) FILTER (WHERE state IN ('released', 'deceased')) END AS deceased_share
+FROM p GROUP BY province
+"""
+
 PATIENT_STATE_SQL = f"SELECT patient_id, state, released_date, n_rows FROM ({PATIENT_CURRENT_STATE_SQL})"
