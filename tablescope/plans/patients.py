@@ -15,7 +15,7 @@ from ..functions.parse import parse_date
 from ..functions.sql import blank_sql, date_sql
 from ..operators import graph, quality
 from ..operators.align import count_by
-from ..sources.files import read_csv, read_parquet, text_schema, write_csv, write_parquet
+from ..sources.files import format_round_trip, read_csv, text_schema, write_csv
 from ..sources.scratch import new_folder
 from ..sources.tables import PATIENT_COLUMNS, PATIENT_DATES, read_table, type_patients
 
@@ -107,25 +107,7 @@ def patient_retype_round_trip(
     csv_dir = csv_dir or new_folder(spark, "patients_csv")
     parquet_dir = parquet_dir or new_folder(spark, "patients_parquet")
     typed = type_patients(raw_patients(spark, data_dir)).select(*PATIENT_COLUMNS)
-    write_csv(typed, csv_dir, single_file=True)
-    write_parquet(typed, parquet_dir)
-    back = {"csv": read_csv(spark, csv_dir), "parquet": read_parquet(spark, parquet_dir)}
-    written = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
-    counts = back["parquet"].agg(*[F.count(c).alias(c) for c in PATIENT_COLUMNS])
-    rows = []
-    for fmt, df in back.items():
-        read_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        for c in PATIENT_COLUMNS:
-            rows.append(
-                F.struct(
-                    F.lit(fmt).alias("format"),
-                    F.lit(c).alias("column_name"),
-                    F.lit(written[c]).alias("dtype_written"),
-                    F.lit(read_types.get(c)).cast("string").alias("dtype_read"),
-                    F.col(c).alias("n_non_null"),
-                )
-            )
-    return counts.select(F.inline(F.array(*rows)))
+    return format_round_trip(spark, typed, csv_dir, parquet_dir)
 
 
 def patient_csv_lossless_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

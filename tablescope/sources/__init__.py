@@ -1,6 +1,7 @@
 """Table readers, file formats and shared scratch folders."""
 
 from .files import (
+    format_round_trip,
     read_csv,
     read_lines,
     read_parquet,
@@ -29,6 +30,7 @@ __all__ = [
     "SEARCH_MEASURES",
     "WEATHER_COLUMNS",
     "WEATHER_MEASURES",
+    "format_round_trip",
     "inline_table",
     "new_folder",
     "read_csv",

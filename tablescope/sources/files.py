@@ -18,6 +18,7 @@ CSV comes in two flavours:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Marker written for NULL in the lossless preset, so that it differs from the empty string.
@@ -105,6 +106,36 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(column).write.mode("errorifexists").text(path)
 
 
+def format_round_trip(spark: SparkSession, df: DataFrame, csv_dir: str, parquet_dir: str) -> DataFrame:
+    """Export ``df`` as one headered CSV file and as Parquet, re-read both, report what survives.
+
+    ``(format, column_name, dtype_written, dtype_read, n_non_null)``, one row
+    per format and column: CSV read back with a header and no schema gives
+    text for every column; Parquet keeps the written types. ``n_non_null``
+    counts the written values, taken from the Parquet copy. Both folders must
+    not exist.
+    """
+    write_csv(df, csv_dir, single_file=True)
+    write_parquet(df, parquet_dir)
+    back = {"csv": read_csv(spark, csv_dir), "parquet": read_parquet(spark, parquet_dir)}
+    written = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    counts = back["parquet"].agg(*[F.count(F.col(c)).alias(c) for c in df.columns])
+    rows = []
+    for fmt, copy in back.items():
+        read_types = {f.name: f.dataType.simpleString() for f in copy.schema.fields}
+        for c in df.columns:
+            rows.append(
+                F.struct(
+                    F.lit(fmt).alias("format"),
+                    F.lit(c).alias("column_name"),
+                    F.lit(written[c]).alias("dtype_written"),
+                    F.lit(read_types.get(c)).cast("string").alias("dtype_read"),
+                    F.col(c).alias("n_non_null"),
+                )
+            )
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def _shape(df: DataFrame, single_file: bool, partitions: int | None) -> DataFrame:
     # repartition rather than coalesce: upstream work keeps its parallelism and
     # only the final write is narrowed.
