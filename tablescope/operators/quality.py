@@ -46,7 +46,11 @@ def validate(
 
     Clean plus quarantined rows equal the input rows.
     """
-    flagged = df.withColumn("reasons", failed_checks(checks))
+    # The reasons come out of a one-element explode: a filter on a generated
+    # column is not pushed below its generator, so each row's checks (regular
+    # expressions and casts) run once instead of once in the filter and again
+    # in the projection. The row count is unchanged.
+    flagged = df.select("*", F.explode(F.array(failed_checks(checks))).alias("reasons"))
     passing = F.size("reasons") == F.lit(0)
     write_parquet(typed(flagged.where(passing).drop("reasons")), clean_path)
     write_parquet(flagged.where(~passing), quarantine_path)
