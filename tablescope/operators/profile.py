@@ -15,7 +15,8 @@ from ..functions.parse import is_number_text, parse_date, parse_number
 from .stats import exact_quantiles, unpivot_values
 
 
-def _union_all(frames):
+def union_all(frames):
+    """Union of frames with the same columns, matched by name."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -24,7 +25,7 @@ def _union_all(frames):
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(label, n_rows)`` for each labelled table; an empty table gives 0."""
-    return _union_all(
+    return union_all(
         [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(label).alias("label"), "n_rows")
          for label, df in tables.items()]
     )
@@ -176,5 +177,3 @@ def preview(df: DataFrame, label: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of a table as JSON text: ``(table_name, row)``; no defined order."""
     return df.limit(n).select(F.lit(label).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
 
-
-union_all = _union_all

@@ -14,36 +14,36 @@ from ..sources.scratch import new_folder
 from ..streaming import jobs
 
 
-def _run(spark, data_dir, table, build, name, output, checkpoint) -> DataFrame:
+def _run(spark, data_dir, table, build, keys, name, output, checkpoint) -> DataFrame:
     output = output or new_folder(spark, f"{name}_out")
     checkpoint = checkpoint or new_folder(spark, f"{name}_checkpoint")
     rows = jobs.source(spark, data_dir, f"{table}.parquet")
-    return jobs.run(spark, build(rows), jobs.KEYS[build.__name__], output, checkpoint)
+    return jobs.run(spark, build(rows), keys, output, checkpoint)
 
 
 def stream_province_daily_cases(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Streaming ``(province, date, num_patients)`` over arriving patient rows."""
-    return _run(spark, data_dir, "patient_info", jobs.province_daily_counts, "province_daily_cases", output, checkpoint)
+    return _run(spark, data_dir, "patient_info", jobs.province_daily_counts, ["province", "date"], "province_daily_cases", output, checkpoint)
 
 
 def stream_book_word_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Streaming ``(word, n)`` over arriving corpus lines."""
-    return _run(spark, data_dir, "book_lines", jobs.word_counts, "book_word_counts", output, checkpoint)
+    return _run(spark, data_dir, "book_lines", jobs.word_counts, ["word"], "book_word_counts", output, checkpoint)
 
 
 def stream_daily_mean_temp(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Streaming ``(date, avg_temp, n_values)`` over arriving weather readings."""
-    return _run(spark, data_dir, "weather", jobs.daily_mean_temp, "daily_mean_temp", output, checkpoint)
+    return _run(spark, data_dir, "weather", jobs.daily_mean_temp, ["date"], "daily_mean_temp", output, checkpoint)
 
 
 def stream_patient_state_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Streaming upsert of ``(patient_id, state, released_date, n_rows)`` as patient rows arrive."""
-    return _run(spark, data_dir, "patient_info", jobs.patient_state, "patient_state", output, checkpoint)
+    return _run(spark, data_dir, "patient_info", jobs.patient_state, ["patient_id"], "patient_state", output, checkpoint)

@@ -7,10 +7,10 @@ changelog table (see ``changelog``). No watermark is set: rows count however
 late they arrive, so state holds one entry per key; for very many keys use
 the RocksDB state store provider.
 
-``start_*`` functions return the running ``StreamingQuery``; ``run_*``
-functions process everything available now, stop, and return the current
-result table. Running ``run_*`` again with the same checkpoint resumes where
-the previous run stopped, with no row lost or counted twice.
+``start`` returns the running ``StreamingQuery``; ``run`` processes
+everything available now, stops, and returns the current result table.
+Running again with the same checkpoint resumes where the previous run
+stopped, with no row lost or counted twice.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ def patient_state(rows: DataFrame) -> DataFrame:
     )
 
 
+# Key columns of each running aggregate, by builder name.
 KEYS = {
     "province_daily_counts": ("province", "date"),
     "word_counts": ("word",),
