@@ -19,13 +19,13 @@ from ..sources.tables import MAIN_DATE, PATIENT_COLUMNS, RECORD_TABLES, SEARCH_C
 PREVIEW_TABLES = ("patient_info", "weather", "search_trend", "book_lines")
 
 
-def _records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in RECORD_TABLES}
+def _records(spark: SparkSession, data_dir: str, spread: bool = True) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name, spread=spread) for name in RECORD_TABLES}
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(label, n_rows)`` for each record table, repeated rows included."""
-    return profile.row_counts(_records(spark, data_dir))
+    return profile.row_counts(_records(spark, data_dir, spread=False))
 
 
 def raw_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def raw_table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 
 
 def _provinces(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table).select("province")
+    """The province column; reading one short column needs no spreading."""
+    return read_table(spark, data_dir, table, spread=False).select("province")
 
 
 def province_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
