@@ -11,13 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.scratch import new_folder
+from ..sources.tables import table_path
 from ..streaming import jobs
 
 
+def landing(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from.
+
+    A table stored as one file beside the others streams from ``data_dir``
+    matching its file name; a table stored as a folder of part files streams
+    from that folder.
+    """
+    path = table_path(data_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return data_dir, f"{table}.parquet"
+    return path, "*.parquet"
+
+
 def _run(spark, data_dir, table, build, keys, name, output, checkpoint) -> DataFrame:
     output = output or new_folder(spark, f"{name}_out")
     checkpoint = checkpoint or new_folder(spark, f"{name}_checkpoint")
-    rows = jobs.source(spark, data_dir, f"{table}.parquet")
+    rows = jobs.source(spark, *landing(spark, data_dir, table))
     return jobs.run(spark, build(rows), keys, output, checkpoint)
 
 

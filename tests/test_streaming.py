@@ -70,3 +70,17 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert first == again == sorted([("a", 5), ("b", 2), (None, 7)], key=repr)
     snap = changelog.compact(spark, out, ["k"], f"{scratch}/snapshot")
     assert sorted(map(tuple, snap.collect()), key=repr) == first
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
+    from tablescope.plans import streams
+
+    folder = f"{scratch}/tables"
+    lines = spark.read.parquet(str(data_root() / "odd" / "book_lines.parquet"))
+    lines.repartition(3).write.parquet(f"{folder}/book_lines.parquet")
+    assert streams.landing(spark, folder, "book_lines") == (f"{folder}/book_lines.parquet", "*.parquet")
+    got = streams.stream_book_word_counts(spark, folder, output=f"{scratch}/out", checkpoint=f"{scratch}/cp")
+    want = jobs.word_counts(lines)
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    odd = str(data_root() / "odd")
+    assert streams.landing(spark, odd, "book_lines") == (odd, "book_lines.parquet")
