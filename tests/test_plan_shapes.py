@@ -92,3 +92,11 @@ def test_scans_read_only_needed_columns(spark):
 def test_roll_ups_combine_before_the_shuffle(spark):
     text = plan_text(panels.monthly_province_panel(spark, folder()))
     assert "partial_count" in text and "partial_avg" in text
+
+
+def test_filters_on_the_validated_table_reach_the_scan(spark, scratch):
+    from pyspark.sql import functions as F
+
+    out = weather.validate_weather(spark, folder(), f"{scratch}/clean", f"{scratch}/bad")
+    text = plan_text(out.clean.where(F.col("date") >= F.lit("2020-01-01").cast("date")))
+    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2020-01-01)]" in text
