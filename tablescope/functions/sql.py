@@ -41,6 +41,11 @@ def tokens_sql(col: str) -> str:
     return f"regexp_extract_all({col}, '{TOKEN_PATTERN}')"
 
 
+def mean_sql(x: str) -> str:
+    """DuckDB mean summed exactly as DECIMAL(38,12), rounded once to DOUBLE, divided by the count."""
+    return f"(CAST(CAST(sum(CAST({x} AS DECIMAL(38,12))) AS VARCHAR) AS DOUBLE) / count({x}))"
+
+
 def corr_sql(a: str, b: str) -> str:
     """Pearson correlation in DuckDB with NaN (constant input) mapped to NULL."""
     return f"(CASE WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END)"

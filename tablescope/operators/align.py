@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .stats import pearson
+from .stats import mean, pearson
 
 
 def count_by(df: DataFrame, keys, name: str) -> DataFrame:
@@ -21,9 +21,9 @@ def count_by(df: DataFrame, keys, name: str) -> DataFrame:
 
 
 def mean_by(df: DataFrame, keys, value: Column | str, name: str, count_name: str | None = None) -> DataFrame:
-    """Plain mean of the non-NULL values per key, every row weighted equally."""
+    """Plain mean of the non-NULL values per key, every row weighted equally (see ``stats.mean``)."""
     v = F.col(value) if isinstance(value, str) else value
-    aggs = [F.avg(v).alias(name)]
+    aggs = [mean(v).alias(name)]
     if count_name:
         aggs.append(F.count(v).alias(count_name))
     return df.groupBy(*keys).agg(*aggs)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.parse import is_number_text, parse_date, parse_number
-from .stats import exact_quantiles, unpivot_values
+from .stats import exact_quantiles, mean, unpivot_values
 
 
 def union_all(frames):
@@ -125,7 +125,7 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 1000) -> DataFr
         text = F.col(f"t_{i}")
         aggs += [
             F.count(text).alias(f"n_{i}"),
-            F.avg(x).alias(f"mean_{i}"),
+            mean(x).alias(f"mean_{i}"),
             F.stddev_samp(x).alias(f"sd_{i}"),
             F.min(x).alias(f"min_{i}"),
             F.max(x).alias(f"max_{i}"),

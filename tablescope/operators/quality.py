@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import is_blank, is_number_text, parse_date, parse_number
 from ..sources.files import write_parquet
+from .stats import mean
 
 
 def failed_checks(checks: dict[str, Column]) -> Column:
@@ -147,7 +148,7 @@ def station_day_dedup(df: DataFrame) -> DataFrame:
     )
     return readings.groupBy("code", "date").agg(
         F.min("province").alias("province"),
-        F.avg("t").alias("avg_temp"),
+        mean("t").alias("avg_temp"),
         F.sum("k").alias("n_rows"),
         F.count("t").alias("n_readings"),
     )

@@ -20,6 +20,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal type used to sum values exactly before one final rounding to double.
+MEAN_DECIMAL = "decimal(38,12)"
+
+
+def mean(x: Column | str) -> Column:
+    """Aggregate: mean of the non-NULL values, summed exactly.
+
+    The values are summed as ``decimal(38,12)``, then the exact total is
+    rounded once to a double and divided by the count. The result is the same
+    whatever the partitioning or order of the rows, and it is the correctly
+    rounded mean for values with up to 12 decimals. Values too large for that
+    decimal, NaN or infinities fall back to the ordinary double mean.
+    """
+    x = _col(x)
+    exact = x.try_cast(MEAN_DECIMAL)
+    total = F.try_sum(exact)
+    fits = (F.count(exact) == F.count(x)) & total.isNotNull()
+    return F.when(fits, total.cast("double") / F.count(x)).otherwise(F.avg(x))
+
+
 def pearson(a: Column | str, b: Column | str) -> Column:
     """Aggregate: Pearson correlation over rows where both values are non-NULL.
 
@@ -199,5 +219,5 @@ def dominance(df: DataFrame, parts, target: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(s > t).alias("n_exceeding"),
         F.max(s - t).alias("max_sum_minus_target"),
-        F.avg(t - s).alias("mean_target_minus_sum"),
+        mean(t - s).alias("mean_target_minus_sum"),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import to_int
 from ..functions.parse import parse_number
-from ..functions.sql import number_sql
+from ..functions.sql import mean_sql, number_sql
+from ..operators.stats import mean
 from ..sources.tables import read_table
 
 
@@ -46,8 +47,8 @@ def customer_rating_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     people = _people(spark, data_dir).select("rating", F.col("rating").cast("string").alias("rating_text"))
     return people.agg(
         F.count("rating").alias("n_ratings"),
-        F.avg("rating").alias("mean_rating"),
-        F.avg(parse_number("rating_text")).alias("mean_rating_as_text"),
+        mean("rating").alias("mean_rating"),
+        mean(parse_number("rating_text")).alias("mean_rating_as_text"),
     )
 
 
@@ -60,7 +61,8 @@ SELECT c_custkey AS id, c_name AS name, c_acctbal AS rating, sqrt(c_acctbal) AS
 FROM customer
 """
 
-CUSTOMER_RATING_MEAN_SQL = """
-SELECT count(c_acctbal) AS n_ratings, avg(c_acctbal) AS mean_rating, avg(c_acctbal) AS mean_rating_as_text
+CUSTOMER_RATING_MEAN_SQL = f"""
+SELECT count(c_acctbal) AS n_ratings, {mean_sql('c_acctbal')} AS mean_rating,
+       {mean_sql('c_acctbal')} AS mean_rating_as_text
 FROM customer
 """

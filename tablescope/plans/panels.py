@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import year_month
 from ..functions.parse import parse_date, parse_number
-from ..functions.sql import corr_sql, date_sql, number_sql
+from ..functions.sql import corr_sql, date_sql, mean_sql, number_sql
 from ..operators.align import align, count_by, mean_by, panel_corr, panel_corr_by
 from ..sources.tables import read_table
 
@@ -145,7 +145,7 @@ FROM (SELECT {date_sql('confirmed_date')} AS d FROM patient_info) WHERE d IS NOT
 
 DAILY_TEMP_SEARCH_PANEL_SQL = f"""
 WITH s AS ({_SEARCHES_SQL}),
-t AS (SELECT d AS date, avg(v) AS avg_temp FROM (
+t AS (SELECT d AS date, {mean_sql('v')} AS avg_temp FROM (
         SELECT {date_sql('date')} AS d, {number_sql('avg_temp')} AS v FROM weather)
       WHERE d >= DATE '2020-01-01' AND v IS NOT NULL GROUP BY d)
 SELECT s.date, s.search, t.avg_temp FROM s JOIN t ON s.date = t.date
@@ -168,7 +168,7 @@ MONTHLY_PROVINCE_PANEL_SQL = f"""
 WITH c AS (SELECT province, strftime(d, '%Y-%m') AS month, count(*) AS num_patients
            FROM (SELECT province, {date_sql('confirmed_date')} AS d FROM patient_info)
            WHERE d IS NOT NULL GROUP BY ALL),
-t AS (SELECT province, strftime(d, '%Y-%m') AS month, avg(v) AS avg_temp
+t AS (SELECT province, strftime(d, '%Y-%m') AS month, {mean_sql('v')} AS avg_temp
       FROM (SELECT province, {date_sql('date')} AS d, {number_sql('avg_temp')} AS v FROM weather)
       WHERE d IS NOT NULL GROUP BY ALL)
 SELECT c.province, c.month, c.num_patients, t.avg_temp

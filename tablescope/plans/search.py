@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import clip, exceeds, sum_minus_target
-from ..functions.sql import corr_sql, date_sql, number_sql
+from ..functions.sql import corr_sql, date_sql, mean_sql, number_sql
 from ..operators import compare, stats
 from ..sources.inline import inline_table
 from ..sources.tables import SEARCH_MEASURES, read_table, type_search
@@ -206,7 +206,7 @@ SEARCH_DOMINANCE_STATS_SQL = f"""
 SELECT count(*) AS n_rows,
        count(*) FILTER (WHERE cold + flu + pneumonia > coronavirus) AS n_exceeding,
        max(cold + flu + pneumonia - coronavirus) AS max_sum_minus_target,
-       avg(coronavirus - (cold + flu + pneumonia)) AS mean_target_minus_sum
+       {mean_sql('coronavirus - (cold + flu + pneumonia)')} AS mean_target_minus_sum
 FROM ({TYPED_SEARCH_SQL}) WHERE date >= DATE '2020-01-01'
 """
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import year_month
 from ..functions.parse import parse_date, parse_number
-from ..functions.sql import blank_sql, date_sql, number_sql
+from ..functions.sql import blank_sql, date_sql, mean_sql, number_sql
 from ..operators import profile, quality
+from ..operators.stats import mean
 from ..operators.align import count_by, mean_by
 from ..sources.scratch import new_folder
 from ..sources.tables import TEMPERATURES, WEATHER_COLUMNS, WEATHER_MEASURES, read_table, type_weather
@@ -49,7 +50,7 @@ def daily_mean_temp(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_mean_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(n_values, mean_avg_temp)`` over every parseable reading."""
     t = parse_number("avg_temp")
-    return raw_weather(spark, data_dir).agg(F.count(t).alias("n_values"), F.avg(t).alias("mean_avg_temp"))
+    return raw_weather(spark, data_dir).agg(F.count(t).alias("n_values"), mean(t).alias("mean_avg_temp"))
 
 
 def weather_temp_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def weather_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         df.where(d.isNotNull())
         .groupBy("province", year_month(d).alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), *[F.avg(parse_number(m)).alias(m) for m in ROLLUP_MEASURES])
+        .agg(F.count(F.lit(1)).alias("n_rows"), *[mean(parse_number(m)).alias(m) for m in ROLLUP_MEASURES])
     )
 
 
@@ -137,12 +138,12 @@ WEATHER_TYPED_SQL = (
 WEATHER_ROWS_PER_DATE_SQL = f"SELECT {date_sql('date')} AS date, count(*) AS n_rows FROM weather GROUP BY 1"
 
 DAILY_MEAN_TEMP_SQL = f"""
-SELECT d AS date, avg(v) AS avg_temp, count(v) AS n_values
+SELECT d AS date, {mean_sql('v')} AS avg_temp, count(v) AS n_values
 FROM (SELECT {date_sql('date')} AS d, {number_sql('avg_temp')} AS v FROM weather)
 WHERE d IS NOT NULL AND v IS NOT NULL GROUP BY d
 """
 
-WEATHER_MEAN_TEMP_SQL = f"SELECT count({number_sql('avg_temp')}) AS n_values, avg({number_sql('avg_temp')}) AS mean_avg_temp FROM weather"
+WEATHER_MEAN_TEMP_SQL = f"SELECT count(t) AS n_values, {mean_sql('t')} AS mean_avg_temp FROM (SELECT {number_sql('avg_temp')} AS t FROM weather)"
 
 WEATHER_TEMP_EXTREMES_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS measure, min({number_sql(m)}) AS min_value, max({number_sql(m)}) AS max_value FROM weather"
@@ -159,7 +160,7 @@ def _quartile_sql(column: str, p: float) -> str:
 
 
 WEATHER_SUMMARY_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({number_sql(c)}) AS mean, "
+    f"SELECT '{c}' AS column_name, count({c}) AS n, {mean_sql(number_sql(c))} AS mean, "
     f"stddev_samp({number_sql(c)}) AS stddev, min({number_sql(c)}) AS min, "
     f"{_quartile_sql(c, 0.25)} AS q25, {_quartile_sql(c, 0.5)} AS q50, {_quartile_sql(c, 0.75)} AS q75, "
     f"max({number_sql(c)}) AS max, min({c}) AS min_text, max({c}) AS max_text FROM weather"
@@ -168,7 +169,7 @@ WEATHER_SUMMARY_SQL = " UNION ALL ".join(
 
 WEATHER_MONTHLY_ROLLUP_SQL = f"""
 SELECT province, strftime(d, '%Y-%m') AS month, count(*) AS n_rows,
-       {", ".join(f"avg({m}) AS {m}" for m in ROLLUP_MEASURES)}
+       {", ".join(f"{mean_sql(m)} AS {m}" for m in ROLLUP_MEASURES)}
 FROM (SELECT province, {date_sql('date')} AS d, {", ".join(f"{number_sql(m)} AS {m}" for m in ROLLUP_MEASURES)} FROM weather)
 WHERE d IS NOT NULL GROUP BY ALL
 """
@@ -181,10 +182,14 @@ FROM (SELECT code, province, {date_sql('date')} AS d FROM weather) WHERE d IS NO
 """
 
 WEATHER_STATION_DAY_DEDUP_SQL = f"""
-SELECT code, d AS date, min(province) AS province, avg(DISTINCT t) AS avg_temp, count(*) AS n_rows,
-       count(DISTINCT t) AS n_readings
-FROM (SELECT code, province, {date_sql('date')} AS d, {number_sql('avg_temp')} AS t FROM weather)
-WHERE d IS NOT NULL GROUP BY code, d
+WITH x AS (SELECT code, province, d, t FROM (
+             SELECT code, province, {date_sql('date')} AS d, {number_sql('avg_temp')} AS t FROM weather)
+           WHERE d IS NOT NULL),
+a AS (SELECT code, d, min(province) AS province, count(*) AS n_rows FROM x GROUP BY code, d),
+m AS (SELECT code, d, {mean_sql('t')} AS avg_temp, count(t) AS n_readings
+      FROM (SELECT DISTINCT code, d, t FROM x) GROUP BY code, d)
+SELECT a.code, a.d AS date, a.province, m.avg_temp, a.n_rows, m.n_readings
+FROM a JOIN m ON a.code = m.code AND a.d = m.d
 """
 
 WEATHER_VALIDATION_SQL = f"""

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.parse import parse_date, parse_number
 from ..functions.text import split_words
 from ..operators.quality import furthest_state
+from ..operators.stats import mean
 from . import changelog
 
 
@@ -77,7 +78,7 @@ def daily_mean_temp(rows: DataFrame, max_lateness_days: int | None = None) -> Da
         F.col("date").isNotNull() & F.col("t").isNotNull()
     )
     keyed, key = _by_day(typed, max_lateness_days)
-    means = keyed.groupBy(key).agg(F.avg("t").alias("avg_temp"), F.count("t").alias("n_values"))
+    means = keyed.groupBy(key).agg(mean("t").alias("avg_temp"), F.count("t").alias("n_values"))
     return _day_to_date(means, key).select("date", "avg_temp", "n_values")
 
 

@@ -216,3 +216,18 @@ def test_inline_table_keeps_types_and_rows(spark):
         ("name", "string"), ("id", "int"), ("rating", "double")
     ]
     assert round(df.agg(F.avg("rating")).first()[0], 6) == 5.766667
+
+
+def test_mean_is_exact_and_independent_of_order(spark):
+    # Made-up readings whose exact mean, 6.6546875, lies on a 6-place rounding tie.
+    values = [6.1] * 31 + [7.2] * 33
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    one = df.repartition(1).agg(stats.mean("x")).first()[0]
+    many = df.repartition(7).agg(stats.mean("x")).first()[0]
+    assert one == many
+    from fractions import Fraction
+
+    exact = float(sum(Fraction(v) for v in values) / len(values))
+    assert one == exact
+    huge = spark.createDataFrame([(1e30,), (3e30,)], "x double").agg(stats.mean("x")).first()[0]
+    assert huge == 2e30
