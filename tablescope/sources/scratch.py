@@ -15,7 +15,10 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which must be on shared storage."""
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -69,11 +69,16 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
 
 
 def spread_out(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cores when the input has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Round-robin the rows over the cores when the input has fewer partitions than cores.
+
+    Sessions that expose no partition counts (remote clients) read as they are.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def patient_info(spark: SparkSession, folder: str) -> DataFrame:
