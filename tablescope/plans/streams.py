@@ -57,6 +57,15 @@ def stream_daily_mean_temp(
     return _run(spark, data_dir, "weather", jobs.daily_mean_temp, ["date"], "daily_mean_temp", output, checkpoint)
 
 
+def stream_weather_station_day_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Streaming one current reading per station and day as readings and re-sends arrive."""
+    return _run(
+        spark, data_dir, "weather", jobs.station_day_readings, ["code", "date"], "station_day", output, checkpoint
+    )
+
+
 def stream_patient_state_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -36,6 +36,11 @@ STREAM_PAIRS = [
     pytest.param(streams.stream_book_word_counts, books.BOOK_WORD_COUNTS_SQL, id="stream_book_word_counts"),
     pytest.param(streams.stream_daily_mean_temp, weather.DAILY_MEAN_TEMP_SQL, id="stream_daily_mean_temp"),
     pytest.param(streams.stream_patient_state_upsert, patients.PATIENT_STATE_SQL, id="stream_patient_state_upsert"),
+    pytest.param(
+        streams.stream_weather_station_day_dedup,
+        weather.WEATHER_STATION_DAY_DEDUP_SQL,
+        id="stream_weather_station_day_dedup",
+    ),
 ]
 
 SCALES = ("sf0.01", "odd")

@@ -25,8 +25,9 @@ def split_halves(spark, folder, table):
         ("patient_info", jobs.province_daily_counts, None),
         ("weather", jobs.daily_mean_temp, None),
         ("book_lines", jobs.word_counts, None),
+        ("weather", jobs.station_day_readings, quality.station_day_dedup),
     ],
-    ids=["patient_state", "province_daily_counts", "daily_mean_temp", "word_counts"],
+    ids=["patient_state", "province_daily_counts", "daily_mean_temp", "word_counts", "station_day_readings"],
 )
 def test_stream_resumes_and_replays_without_double_counting(spark, scratch, table, build, batch):
     folder = str(data_root() / "odd")
