@@ -28,12 +28,20 @@ from ..operators.stats import array_mean, mean
 from . import changelog
 
 
-def source(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+def source(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.parquet",
+    files_per_batch: int | None = None,
+    schema=None,
+) -> DataFrame:
     """Stream of rows from the Parquet files in ``folder`` matching ``pattern``, as they land.
 
-    The schema is taken from the files already present.
+    Without ``schema`` it is taken from the files already present, which
+    lists the folder once; pass it for a large landing folder.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
