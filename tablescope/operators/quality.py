@@ -133,19 +133,20 @@ def current_state(
     return folded.select(*cols, *[c for c in folded.columns if c not in {id_col, "best", "n_rows", "n_versions"}])
 
 
-def station_day_dedup(df: DataFrame) -> DataFrame:
-    """One reading per station and parsed day.
+def distinct_readings(df: DataFrame) -> DataFrame:
+    """``(code, date, t, k, province)``: each distinct parsed reading of a station-day.
 
-    ``(code, date, province, avg_temp, n_rows, n_readings)``: the mean of the
-    distinct parsed temperatures (a verbatim repeat does not count twice),
-    all rows, and the number of distinct readings.
+    ``t`` is the parsed temperature (NULL is a reading of its own), ``k`` its
+    rows and ``province`` the smallest province text among them.
     """
     typed = df.select(
         "code", parse_date("date").alias("date"), "province", parse_number("avg_temp").alias("t")
     ).where(F.col("date").isNotNull())
-    readings = typed.groupBy("code", "date", "t").agg(
-        F.count(F.lit(1)).alias("k"), F.min("province").alias("province")
-    )
+    return typed.groupBy("code", "date", "t").agg(F.count(F.lit(1)).alias("k"), F.min("province").alias("province"))
+
+
+def fold_readings(readings: DataFrame) -> DataFrame:
+    """One row per station-day from its distinct readings (see ``station_day_dedup``)."""
     return readings.groupBy("code", "date").agg(
         F.min("province").alias("province"),
         mean("t").alias("avg_temp"),
@@ -154,6 +155,17 @@ def station_day_dedup(df: DataFrame) -> DataFrame:
     )
 
 
+def station_day_dedup(df: DataFrame) -> DataFrame:
+    """One reading per station and parsed day.
+
+    ``(code, date, province, avg_temp, n_rows, n_readings)``: the mean of the
+    distinct parsed temperatures (a verbatim repeat does not count twice),
+    all rows, and the number of distinct readings. Two aggregates, both
+    combined map-side: distinct readings, then the station-day fold.
+    """
+    return fold_readings(distinct_readings(df))
+
+
 def station_coverage(df: DataFrame) -> DataFrame:
     """Per station, its reporting span and the days missing inside it.
 

@@ -40,22 +40,6 @@ def mean(x: Column | str) -> Column:
     return F.when(fits, total.cast("double") / F.count(x)).otherwise(F.avg(x))
 
 
-def array_mean(values: Column | str) -> Column:
-    """Mean of an array of doubles with the same exact rule as ``mean``; NULL for an empty array."""
-    values = _col(values)
-    # Elements one digit narrower than the running total, so each addition is
-    # exact; a total that outgrows its type becomes NULL and the double mean is used.
-    running, element = "decimal(37,12)", "decimal(36,12)"
-    total = F.aggregate(
-        values,
-        F.lit(0).cast(running),
-        lambda acc, x: F.try_add(acc, x.try_cast(element)).try_cast(running),
-    )
-    plain = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values)
-    exact = total.cast("double") / F.size(values)
-    return F.when(F.size(values) > 0, F.coalesce(exact, plain))
-
-
 def pearson(a: Column | str, b: Column | str) -> Column:
     """Aggregate: Pearson correlation over rows where both values are non-NULL.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.scratch import new_folder
 from ..sources.tables import table_path
+from ..operators import quality
 from ..streaming import jobs
 
 
@@ -60,10 +61,15 @@ def stream_daily_mean_temp(
 def stream_weather_station_day_dedup(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Streaming one current reading per station and day as readings and re-sends arrive."""
-    return _run(
-        spark, data_dir, "weather", jobs.station_day_readings, ["code", "date"], "station_day", output, checkpoint
+    """Streaming one current reading per station and day as readings and re-sends arrive.
+
+    The stream keeps the distinct readings of each station-day; the result
+    folds the current readings into one row per station-day.
+    """
+    readings = _run(
+        spark, data_dir, "weather", jobs.station_day_readings, ["code", "date", "t"], "station_day", output, checkpoint
     )
+    return quality.fold_readings(readings)
 
 
 def stream_patient_state_upsert(

@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.parse import parse_date, parse_number
 from ..functions.text import split_words
-from ..operators.quality import furthest_state
-from ..operators.stats import array_mean, mean
+from ..operators.quality import distinct_readings, furthest_state
+from ..operators.stats import mean
 from . import changelog
 
 
@@ -91,28 +91,13 @@ def daily_mean_temp(rows: DataFrame, max_lateness_days: int | None = None) -> Da
 
 
 def station_day_readings(rows: DataFrame) -> DataFrame:
-    """Running ``(code, date, province, avg_temp, n_rows, n_readings)`` per station and parsed day.
+    """Running ``(code, date, t, k, province)``: the distinct readings of each station-day.
 
-    A verbatim repeat or re-send of the same reading does not count twice in
-    ``avg_temp``: the state keeps the set of a station-day's distinct parsed
-    readings, which is as small as the number of re-sends of that day.
+    State holds one entry per station, day and distinct parsed reading, with
+    its row count; ``quality.fold_readings`` turns the current table into one
+    row per station-day, so a re-sent or repeated reading never counts twice.
     """
-    typed = rows.select(
-        "code", parse_date("date").alias("date"), "province", parse_number("avg_temp").alias("t")
-    ).where(F.col("date").isNotNull())
-    folded = typed.groupBy("code", "date").agg(
-        F.min("province").alias("province"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.collect_set("t").alias("readings"),
-    )
-    return folded.select(
-        "code",
-        "date",
-        "province",
-        array_mean("readings").alias("avg_temp"),
-        "n_rows",
-        F.size("readings").cast("bigint").alias("n_readings"),
-    )
+    return distinct_readings(rows)
 
 
 def patient_state(rows: DataFrame) -> DataFrame:
@@ -135,7 +120,7 @@ KEYS = {
     "word_counts": ("word",),
     "daily_mean_temp": ("date",),
     "patient_state": ("patient_id",),
-    "station_day_readings": ("code", "date"),
+    "station_day_readings": ("code", "date", "t"),
 }
 
 

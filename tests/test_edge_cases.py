@@ -232,11 +232,3 @@ def test_mean_is_exact_and_independent_of_order(spark):
     huge = spark.createDataFrame([(1e30,), (3e30,)], "x double").agg(stats.mean("x")).first()[0]
     assert huge == 2e30
 
-
-def test_array_mean_agrees_with_the_aggregate_mean(spark):
-    # Made-up readings; the array form serves streaming state, the aggregate the batch jobs.
-    values = [6.1] * 31 + [7.2] * 33 + [-0.35, 12.125]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    agg = df.agg(stats.mean("x")).first()[0]
-    arr = spark.createDataFrame([(values,), ([],)], "xs array<double>").select(stats.array_mean("xs")).collect()
-    assert arr[0][0] == agg and arr[1][0] is None

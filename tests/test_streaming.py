@@ -25,7 +25,7 @@ def split_halves(spark, folder, table):
         ("patient_info", jobs.province_daily_counts, None),
         ("weather", jobs.daily_mean_temp, None),
         ("book_lines", jobs.word_counts, None),
-        ("weather", jobs.station_day_readings, quality.station_day_dedup),
+        ("weather", jobs.station_day_readings, quality.distinct_readings),
     ],
     ids=["patient_state", "province_daily_counts", "daily_mean_temp", "word_counts", "station_day_readings"],
 )
