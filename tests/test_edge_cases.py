@@ -232,3 +232,48 @@ def test_mean_is_exact_and_independent_of_order(spark):
     huge = spark.createDataFrame([(1e30,), (3e30,)], "x double").agg(stats.mean("x")).first()[0]
     assert huge == 2e30
 
+
+
+def test_current_state_orders_known_and_unknown_states(spark):
+    from tablescope.operators import quality
+
+    # Made-up patients: p1 progresses, p2 only has state texts outside the known three,
+    # p3 was released twice with different dates, p4 is repeated verbatim.
+    rows = [
+        ("p1", "isolated", None), ("p1", "released", "2020-03-01"), ("p1", "deceased", None),
+        ("p2", "Released", "2020-01-01"), ("p2", "etc", None),
+        ("p3", "released", "2020-02-01"), ("p3", "released", "2020-2-9"), ("p3", "isolated", "2020-05-05"),
+        ("p4", "isolated", None), ("p4", "isolated", None),
+    ]
+    df = spark.createDataFrame(rows, "patient_id string, state string, released_date string")
+    got = {r["patient_id"]: tuple(r)[1:] for r in quality.current_state(df).collect()}
+    assert got == {
+        "p1": ("deceased", None, 3, 3),
+        "p2": ("etc", None, 2, 2),
+        "p3": ("released", dt.date(2020, 2, 9), 3, 3),
+        "p4": ("isolated", None, 2, 1),
+    }
+
+
+def test_station_coverage_counts_missing_days(spark):
+    from tablescope.operators import quality
+
+    # Made-up station readings: s1 has a two-day gap and a repeated day, s2 one bad date only.
+    rows = [("s1", "B", "2020-01-01"), ("s1", "A", "2020-01-04"), ("s1", "A", "2020-01-04"), ("s2", "C", "2020/01/01")]
+    df = spark.createDataFrame(rows, "code string, province string, date string")
+    got = [tuple(r) for r in quality.station_coverage(df).collect()]
+    assert got == [("s1", "A", dt.date(2020, 1, 1), dt.date(2020, 1, 4), 2, 2)]
+
+
+def test_cutoff_day_belongs_to_the_later_period(spark):
+    df = spark.createDataFrame(
+        [(dt.date(2019, 12, 31),), (dt.date(2020, 1, 1),), (None,)], "d date"
+    )
+    got = [r[0] for r in df.select(stats.period_of("d", "2020-01-01")).collect()]
+    assert got == ["pre", "post", None]
+
+
+def test_co_exceedance_skips_null_measures(spark):
+    df = spark.createDataFrame([(1.0, 2.0, None), (1.5, None, 3.0), (0.5, 4.0, 4.0)], "a double, b double, c double")
+    got = sorted(tuple(r)[:2] for r in compare.co_exceedance(df, [("a", "b"), ("a", "c"), ("b", "c")], 1.0).collect())
+    assert got == [("a", "b"), ("a", "c"), ("b", "c")]
