@@ -70,7 +70,15 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     again = sorted(map(tuple, changelog.current(spark, out, ["k"]).collect()), key=repr)
     assert first == again == sorted([("a", 5), ("b", 2), (None, 7)], key=repr)
     snap = changelog.compact(spark, out, ["k"], f"{scratch}/snapshot")
-    assert sorted(map(tuple, snap.collect()), key=repr) == first
+    assert sorted(map(tuple, changelog.current(spark, out, ["k"], snapshot=snap).collect()), key=repr) == first
+    # A batch after the snapshot, and a replay of one it already covers.
+    write(spark.createDataFrame([("b", 9)], "k string, n long"), 2)
+    write(b0, 0)
+    after = sorted(map(tuple, changelog.current(spark, out, ["k"], snapshot=snap).collect()), key=repr)
+    assert after == sorted([("a", 5), ("b", 9), (None, 7)], key=repr)
+    assert after == sorted(map(tuple, changelog.current(spark, out, ["k"]).collect()), key=repr)
+    snap2 = changelog.compact(spark, out, ["k"], f"{scratch}/snapshot2", snapshot=snap)
+    assert sorted(map(tuple, changelog.current(spark, out, ["k"], snapshot=snap2).collect()), key=repr) == after
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
