@@ -1,7 +1,7 @@
 """Run one named analysis as a Spark job.
 
     python -m tablescope monthly_province_corr /data/epidemic --output /data/out/corr
-    spark-submit tablescope/__main__.py book_word_frequency /data/epidemic --param k=50
+    spark-submit --py-files tablescope.zip tablescope/__main__.py book_word_frequency /data/epidemic --param k=50
 
 Without ``--output`` the first rows are shown; with it the result is written
 as Parquet into that new folder. ``--param name=value`` passes keyword
