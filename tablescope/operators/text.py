@@ -75,19 +75,17 @@ def first_tokens(df: DataFrame, order, k: int = 10, column: str = "value") -> Da
     Reading order is the ``order`` columns, then position within the line;
     identical copies of a line each contribute their tokens in turn. Every
     line with a token gives at least one, so only the first ``k`` such lines
-    can matter: a bounded top-k sort finds them, and only those few lines are
-    split and numbered.
+    can matter: a bounded top-k sort finds them, and only those lines (at
+    most ``k``, each cut to ``k`` tokens) are gathered, sorted and numbered.
     """
     order = list(order)
     lines = df.where(has_words(column)).select(*order, column).orderBy(*order).limit(k)
-    copy = Window.partitionBy(*order).orderBy(F.lit(1))
-    numbered = lines.withColumn("copy", F.row_number().over(copy))
-    toks = numbered.select(
-        *order, "copy", F.posexplode(F.slice(split_words(column), 1, k)).alias("position", "token")
+    gathered = lines.agg(
+        F.array_sort(
+            F.collect_list(F.struct(*order, F.slice(split_words(column), 1, k).alias("tokens")))
+        ).alias("lines")
     )
-    reading = Window.orderBy(*[F.col(c) for c in order], "copy", "position")
-    return (
-        toks.withColumn("rank", F.row_number().over(reading).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("rank", "token")
+    reading = F.slice(F.flatten(F.transform("lines", lambda line: line["tokens"])), 1, k)
+    return gathered.select(F.posexplode(reading).alias("position", "token")).select(
+        (F.col("position") + F.lit(1)).cast("int").alias("rank"), "token"
     )

@@ -277,3 +277,9 @@ def test_co_exceedance_skips_null_measures(spark):
     df = spark.createDataFrame([(1.0, 2.0, None), (1.5, None, 3.0), (0.5, 4.0, 4.0)], "a double, b double, c double")
     got = sorted(tuple(r)[:2] for r in compare.co_exceedance(df, [("a", "b"), ("a", "c"), ("b", "c")], 1.0).collect())
     assert got == [("a", "b"), ("a", "c"), ("b", "c")]
+
+
+def test_first_tokens_of_a_blank_corpus_is_empty(spark):
+    # Made-up blank lines only.
+    df = spark.createDataFrame([(1, 1, ""), (1, 2, "   ")], "book_id long, line_no int, value string")
+    assert text.first_tokens(df, ["book_id", "line_no"], 3).count() == 0
