@@ -7,6 +7,8 @@ Subpackages:
 * ``operators`` - DataFrame-in, DataFrame-out building blocks;
 * ``plans`` - the named analyses over the epidemic tables;
 * ``streaming`` - Structured Streaming jobs and their changelog sink.
+
+``python -m tablescope --help`` lists the analyses that run by name.
 """
 
 __version__ = "0.1.0"
