@@ -14,7 +14,10 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Table loaders shared by the analyses; they are not analyses themselves.
+LOADERS = {"raw_patients", "raw_weather", "typed_search"}
 
 
 def analyses() -> dict:
@@ -26,9 +29,16 @@ def analyses() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            required = [p for p, v in inspect.signature(fn).parameters.items() if v.default is inspect.Parameter.empty]
-            if params[:2] == ["spark", "data_dir"] and required == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            params = list(signature.parameters)
+            required = [p for p, v in signature.parameters.items() if v.default is inspect.Parameter.empty]
+            returns_table = signature.return_annotation in ("DataFrame", DataFrame)
+            if (
+                params[:2] == ["spark", "data_dir"]
+                and required == ["spark", "data_dir"]
+                and returns_table
+                and name not in LOADERS
+            ):
                 found[name] = fn
     return found
 
