@@ -66,16 +66,18 @@ class GradeModel:
 
 
 def fit(
-    column: pa.Array, grades: np.ndarray, least: int = 10, steps: int = 150, rate: float = 0.05, decay: float = 3e-4
+    column: pa.Array, grades: np.ndarray, least: float = 4.0, steps: int = 150, rate: float = 0.05, decay: float = 3e-4
 ) -> GradeModel:
     """Maximum-likelihood weights and thresholds, by gradient steps scaled per weight.
 
-    Features of fewer than ``least`` texts get no weight: they could only
-    memorise the texts they occur in.
+    A feature gets a weight only if the mean grade of its texts differs from
+    that of all by ``least`` standard errors; the others would only add noise.
     """
     numbers, starts = _flat(column)
     rows = np.repeat(np.arange(len(grades)), np.diff(np.append(starts, len(numbers))))
-    used = np.bincount(numbers, minlength=BUCKETS)[numbers] >= least
+    texts = np.bincount(numbers, minlength=BUCKETS)
+    surplus = np.bincount(numbers, (grades - grades.mean())[rows], BUCKETS)
+    used = (np.abs(surplus) >= least * grades.std() * np.sqrt(np.maximum(texts, 1)))[numbers]
     numbers, rows = numbers[used], rows[used]
     at_least = np.array([(grades >= g).mean() for g in range(1, GRADES)]).clip(1e-3, 1 - 1e-3)
     cuts = np.maximum.accumulate(-np.log(at_least / (1 - at_least)) + np.arange(GRADES - 1) * 1e-3)
@@ -113,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> GradeMode
     return fit(table["features"].combine_chunks(), grades)
 
 
-def grade_documents(docs: DataFrame, model: GradeModel | None, least: float = 0.8) -> DataFrame:
+def grade_documents(docs: DataFrame, model: GradeModel | None, least: float = 0.5) -> DataFrame:
     """``docs`` with ``expected_grade``, ``p_good`` and ``kept`` (``p_good`` of ``least`` or more).
 
     Without a model every document is kept and the other two are NULL.
