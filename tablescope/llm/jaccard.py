@@ -10,9 +10,9 @@ The lists are cut into tasks without losing a link:
 
 1. A document with a partner shares most of its shingles. Shingles are counted
    over the corpus, and documents that share too few are finished.
-2. Of two similar documents, the shingles with the smallest hashes overlap.
-   Documents meeting in such a shingle are connected, and each connected group
-   is searched in one task; small groups are pooled, and a large one is cut into
+2. Of two similar documents, the rarest shingles overlap, whatever table of
+   counts defines rareness; one of fixed size does. Documents that meet in such a
+   shingle are connected, and each connected group is searched in one task; small groups are pooled, and a large one is cut into
    blocks, every two of which are searched together.
 
 Copies of a text are searched once. A search skips documents that are already
@@ -35,6 +35,7 @@ from .tables import read_corpus, written
 
 PERCENT = 75
 GROUP = 4096
+COUNTERS = 1 << 22
 PACKETS = "part int, hashes binary, texts binary, sizes binary"
 _PACKETS = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("texts", pa.binary()), ("sizes", pa.binary())])
 
@@ -99,12 +100,36 @@ def _shared(packets: DataFrame) -> DataFrame:
     return counted.groupBy("text_id").agg(F.sum("shared").alias("shared"))
 
 
+def _frequencies(sets: DataFrame, parts: int) -> np.ndarray:
+    """How often hashes occur in ``sets``, in ``COUNTERS`` counters that hashes share."""
+    width = -(-COUNTERS // parts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counters = (joined(batch.column("hashes"), np.uint64) % np.uint64(COUNTERS)).astype(np.int32)
+            yield _packets([(p, c, b"", b"") for p, c in dealt(counters // width, counters)])
+
+    def count(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        counts = np.bincount(joined(table["hashes"], np.int32) - part * width, minlength=width)
+        return pa.table({"part": pa.array([part], pa.int32()), "counts": [np.minimum(counts, 65_535).astype(np.uint16).tobytes()]})
+
+    counted = np.zeros((parts, width), np.uint16)
+    for row in sets.mapInArrow(deal, PACKETS).groupBy("part").applyInArrow(count, "part int, counts binary").collect():
+        counted[row["part"]] = np.frombuffer(row["counts"], np.uint16)
+    return counted.ravel()
+
+
 def _meetings(sets: DataFrame, parts: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect any two similar sets, directly or through others.
 
-    Sorted by size, the sets that hold a hash among their smallest ones fall
+    Sorted by size, the sets that hold a hash among their rarest ones fall
     apart where the next is too large to be similar.
     """
+    frequencies = _frequencies(sets, parts)
+
+    def rarest(hashes: np.ndarray, count: int) -> np.ndarray:
+        return hashes[np.argsort(frequencies[(hashes % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")[:count]]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,9 +137,9 @@ def _meetings(sets: DataFrame, parts: int, percent: int) -> DataFrame:
             hashes = [np.frombuffer(h, np.uint64) for h in batch.column("hashes").to_pylist()]
             sizes = np.array([len(h) for h in hashes], np.int64)
             first = sizes - needed(sizes, percent) + 1
-            smallest = np.concatenate([h[:n] for h, n in zip(hashes, first.tolist())])
-            part = ((smallest >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-            yield _packets(list(dealt(part, smallest, np.repeat(ids, first), np.repeat(sizes, first))))
+            rare = np.concatenate([np.empty(0, np.uint64), *map(rarest, hashes, first.tolist())])
+            part = ((rare >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            yield _packets(list(dealt(part, rare, np.repeat(ids, first), np.repeat(sizes, first))))
 
     def connect(table: pa.Table) -> pa.Table:
         hashes, texts, sizes = (joined(table[c], t) for c, t in (("hashes", np.uint64), ("texts", np.int64), ("sizes", np.int64)))
