@@ -70,14 +70,17 @@ def fit(
 ) -> GradeModel:
     """Maximum-likelihood weights and thresholds, by gradient steps scaled per weight.
 
-    A feature gets a weight only if the mean grade of its texts differs from
-    that of all by ``least`` standard errors; the others would only add noise.
+    A feature gets a weight only if, for some grade, the share of its texts that
+    reach it differs by ``least`` standard errors; others would only add noise.
     """
     numbers, starts = _flat(column)
     rows = np.repeat(np.arange(len(grades)), np.diff(np.append(starts, len(numbers))))
     texts = np.bincount(numbers, minlength=BUCKETS)
-    surplus = np.bincount(numbers, (grades - grades.mean())[rows], BUCKETS)
-    used = (np.abs(surplus) >= least * grades.std() * np.sqrt(np.maximum(texts, 1)))[numbers]
+    used = np.zeros(BUCKETS, bool)
+    for reached in (grades >= g for g in range(1, GRADES)):
+        surplus = np.bincount(numbers, (reached - reached.mean())[rows], BUCKETS)
+        used |= np.abs(surplus) > least * reached.std() * np.sqrt(texts)
+    used = used[numbers]
     numbers, rows = numbers[used], rows[used]
     at_least = np.array([(grades >= g).mean() for g in range(1, GRADES)]).clip(1e-3, 1 - 1e-3)
     cuts = np.maximum.accumulate(-np.log(at_least / (1 - at_least)) + np.arange(GRADES - 1) * 1e-3)
