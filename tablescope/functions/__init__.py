@@ -7,7 +7,6 @@ from .parse import (
     is_number_text,
     parse_date,
     parse_number,
-    retype,
 )
 from .text import TOKEN_PATTERN, has_words, split_words
 
@@ -22,7 +21,6 @@ __all__ = [
     "is_right_triangle",
     "parse_date",
     "parse_number",
-    "retype",
     "split_words",
     "sum_minus_target",
     "to_int",

@@ -38,13 +38,13 @@ def _strip(c: Column) -> Column:
 def is_date_text(c: Column | str) -> Column:
     """True when the text has the year-month-day shape (the day may still be invalid)."""
     c = _col(c)
-    return c.rlike("^" + DATE_PATTERN + "$")
+    return c.rlike("^" + DATE_PATTERN + r"\z")
 
 
 def is_number_text(c: Column | str) -> Column:
     """True when the text is a plain decimal number, surrounding blanks allowed."""
     c = _col(c)
-    return c.rlike("^" + NUMBER_PATTERN + "$")
+    return c.rlike("^" + NUMBER_PATTERN + r"\z")
 
 
 def parse_date(c: Column | str) -> Column:
@@ -67,13 +67,3 @@ def is_blank(c: Column | str) -> Column:
     """True when the value is NULL or holds only blanks."""
     c = _col(c)
     return c.isNull() | (_strip(c) == F.lit(""))
-
-
-def retype(df, dates=(), numbers=()):
-    """Replace the named text columns with parsed dates and doubles, in place.
-
-    One ``withColumns`` call, so the plan gets a single projection.
-    """
-    changes = {name: parse_date(name) for name in dates}
-    changes.update({name: parse_number(name) for name in numbers})
-    return df.withColumns(changes) if changes else df

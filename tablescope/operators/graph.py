@@ -4,8 +4,7 @@ The breadth-first search runs level by level as DataFrame joins: the nodes
 found at level ``d`` are joined with the links that point at them to give the
 nodes of level ``d + 1``. Each level is written as a table on shared
 storage and read back, which cuts the lineage (a lost executor recomputes one
-level, not the whole search) and keeps the plan size constant however deep
-the chains go. The driver only reads each level's row count.
+level, not the whole search); the result's plan has one scan per level. The driver only reads each level's row count.
 """
 
 from __future__ import annotations
@@ -22,24 +21,13 @@ def links_of(df: DataFrame, child: str, parent: str) -> DataFrame:
     return df.select(c.alias("child"), p.alias("parent")).where(p.isNotNull() & (p != c)).distinct()
 
 
-# Largest frontier, in rows, that is broadcast to the link table instead of shuffled with it.
-BROADCAST_ROWS = 500_000
-
-
-def _sized(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is known to be at most ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def _written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at the new folder ``path`` and read it back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def distance_to_root(
-    links: DataFrame, nodes: DataFrame, work_dir: str, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def distance_to_root(links: DataFrame, nodes: DataFrame, work_dir: str) -> DataFrame:
     """For every node, the fewest links to any root and the smallest such root.
 
     ``links`` has ``(child, parent)``; ``nodes`` has ``id`` and must hold every
@@ -52,10 +40,8 @@ def distance_to_root(
     recomputes one level, and the result is backed by those tables. Children
     reached at a level are new unless placed at an earlier level other than
     the roots (a root is never a child), so only those levels are excluded.
-    The driver reads each level's row count; a side of at most
-    ``broadcast_rows`` rows is broadcast, so the link table is not shuffled
-    inside the loop and a parent with very many children does not load one
-    task. Larger sides use a shuffle join.
+    The driver reads each level's row count. Adaptive execution picks each join
+    from measured sizes and splits a parent with very many children.
     """
     links = _written(links, f"{work_dir}/links")
     with_link = links.select(F.col("child").alias("id")).distinct()
@@ -64,11 +50,11 @@ def distance_to_root(
     )
     size = frontier.count()
     levels = [frontier.select("id", F.lit(0).alias("depth"), "root")]
-    placed, placed_rows = [], 0
+    placed = []
     depth = 0
     while size > 0:
         depth += 1
-        parents = _sized(frontier.withColumnRenamed("id", "parent"), size, broadcast_rows)
+        parents = frontier.withColumnRenamed("id", "parent")
         step = (
             links.join(parents, "parent")
             .groupBy(F.col("child").alias("id"))
@@ -76,11 +62,10 @@ def distance_to_root(
         )
         if placed:
             earlier = reduce(DataFrame.unionByName, [p.select("id") for p in placed])
-            step = step.join(_sized(earlier, placed_rows, broadcast_rows), "id", "left_anti")
+            step = step.join(earlier, "id", "left_anti")
         frontier = _written(step, f"{work_dir}/level-{depth}")
         size = frontier.count()
         placed.append(frontier)
-        placed_rows += size
         if size:
             levels.append(frontier.select("id", F.lit(depth).alias("depth"), "root"))
     return reduce(DataFrame.unionByName, levels)

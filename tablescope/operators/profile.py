@@ -174,6 +174,11 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 1000) -> DataFr
 
 
 def preview(df: DataFrame, label: str, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a table as JSON text: ``(table_name, row)``; no defined order."""
-    return df.limit(n).select(F.lit(label).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
+    """The first ``n`` rows of a table as JSON text: ``(table_name, row)``; no defined order.
+
+    Only as many scan tasks run as it takes to find ``n`` rows; NULL columns are shown.
+    """
+    text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    rows = [(label, row[0]) for row in df.select(text).take(n)]
+    return df.sparkSession.createDataFrame(rows, "table_name string, row string")
 

@@ -30,13 +30,14 @@ def mean(x: Column | str) -> Column:
     The values are summed as ``decimal(38,12)``, then the exact total is
     rounded once to a double and divided by the count. The result is the same
     whatever the partitioning or order of the rows, and it is the correctly
-    rounded mean for values with up to 12 decimals. Values too large for that
-    decimal, NaN or infinities fall back to the ordinary double mean.
+    rounded mean for values with up to 12 decimals. When some value does not
+    survive the cast (more decimals, too large, NaN or infinite), the ordinary
+    double mean is taken.
     """
     x = _col(x)
     exact = x.try_cast(MEAN_DECIMAL)
     total = F.try_sum(exact)
-    fits = (F.count(exact) == F.count(x)) & total.isNotNull()
+    fits = (F.count_if(exact.cast("double") == x) == F.count(x)) & total.isNotNull()
     return F.when(fits, total.cast("double") / F.count(x)).otherwise(F.avg(x))
 
 
@@ -154,6 +155,13 @@ def unpivot_values(df: DataFrame, measures, keep=()) -> DataFrame:
     return df.select(*keep, F.inline(F.array(*items))).where(value.isNotNull() & ~F.isnan(value))
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Inner join on ``keys``, in which NULL is a group like any other."""
+    right = right.withColumnsRenamed({key: f"right_{key}" for key in keys})
+    same = [left[key].eqNullSafe(right[f"right_{key}"]) for key in keys]
+    return left.join(right, same).drop(*(f"right_{key}" for key in keys))
+
+
 def exact_quantiles(long: DataFrame, keys, probs, buckets: int = 64) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys``: ``(*keys, n_values, prob, value)``.
 
@@ -175,7 +183,7 @@ def exact_quantiles(long: DataFrame, keys, probs, buckets: int = 64) -> DataFram
         bounds = counts.groupBy(*keys).agg(
             F.percentile_approx("value", F.array(*[F.lit(c) for c in cuts]), 10 * buckets).alias("bounds")
         )
-        bucketed = counts.join(bounds, keys).select(
+        bucketed = _join_groups(counts, bounds, keys).select(
             *keys, "value", "k", F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket")
         )
     else:
@@ -191,7 +199,7 @@ def exact_quantiles(long: DataFrame, keys, probs, buckets: int = 64) -> DataFram
     within = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = bucketed.join(offsets, [*keys, "bucket"]).select(
+    ranked = _join_groups(bucketed, offsets, [*keys, "bucket"]).select(
         *keys, "value", "n", (F.col("before") + F.sum("k").over(within)).alias("cum")
     )
     picks = []

@@ -19,13 +19,13 @@ from ..sources.tables import MAIN_DATE, PATIENT_COLUMNS, RECORD_TABLES, SEARCH_C
 PREVIEW_TABLES = ("patient_info", "weather", "search_trend", "book_lines")
 
 
-def _records(spark: SparkSession, data_dir: str, spread: bool = True) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name, spread=spread) for name in RECORD_TABLES}
+def _records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in RECORD_TABLES}
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(label, n_rows)`` for each record table, repeated rows included."""
-    return profile.row_counts(_records(spark, data_dir, spread=False))
+    return profile.row_counts(_records(spark, data_dir))
 
 
 def raw_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """``(table_name, row)``: the first ``n`` rows of each raw table as JSON, to eyeball values."""
-    tables = [(t, read_table(spark, data_dir, t, spread=False)) for t in PREVIEW_TABLES]
+    tables = [(t, read_table(spark, data_dir, t)) for t in PREVIEW_TABLES]
     return profile.union_all([profile.preview(df, t, n) for t, df in tables])
 
 
 def _provinces(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The province column; reading one short column needs no spreading."""
-    return read_table(spark, data_dir, table, spread=False).select("province")
+    """The province column."""
+    return read_table(spark, data_dir, table).select("province")
 
 
 def province_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ CO_EXCEEDANCE_PAIRS = (("cold", "flu"), ("cold", "pneumonia"), ("coronavirus", "
 
 
 def typed_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed search rows; one row per day, so the scan is not spread further."""
-    return type_search(read_table(spark, data_dir, "search_trend", spread=False))
+    """Typed search rows; one row per day, so the table stays small."""
+    return type_search(read_table(spark, data_dir, "search_trend"))
 
 
 def search_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,28 @@ _LOSSLESS_READ = {
 }
 
 
+# Texts that could be read back as the marker: they get one more backslash on the way out.
+_MARKER_LIKE = r"^\\+N\z"
+
+
+def _texts(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+
+
+def _escape_markers(df: DataFrame) -> DataFrame:
+    def escaped(c):
+        return F.when(c.rlike(_MARKER_LIKE), F.concat(F.lit("\\"), c)).otherwise(c)
+
+    return df.select(*(escaped(df[c]).alias(c) if c in _texts(df) else df[c] for c in df.columns))
+
+
+def _unescape_markers(df: DataFrame) -> DataFrame:
+    def plain(c):
+        return F.when(c.rlike(_MARKER_LIKE), F.substring(c, F.lit(2), F.length(c))).otherwise(c)
+
+    return df.select(*(plain(df[c]).alias(c) if c in _texts(df) else df[c] for c in df.columns))
+
+
 def text_schema(columns) -> StructType:
     """All-string schema for the given column names."""
     return StructType([StructField(c, StringType(), True) for c in columns])
@@ -61,7 +83,8 @@ def read_csv(
         reader = reader.options(**_LOSSLESS_READ)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return _unescape_markers(df) if lossless else df
 
 
 def write_csv(
@@ -72,7 +95,7 @@ def write_csv(
     partitions: int | None = None,
 ) -> None:
     """Write headered CSV into a new folder; fails if the folder exists."""
-    out = _shape(df, single_file, partitions)
+    out = _shape(_escape_markers(df) if lossless else df, single_file, partitions)
     writer = out.write.mode("errorifexists").option("header", "true")
     if lossless:
         writer = writer.options(**_LOSSLESS_WRITE)

@@ -76,9 +76,13 @@ def compact(spark: SparkSession, path: str, keys, snapshot_path: str, snapshot:
     """Write the current table, with each row's batch id, to the new folder ``snapshot_path``.
 
     ``snapshot`` is an earlier snapshot to start from, so compaction also
-    reads only the batches after it. Returns ``snapshot_path``.
+    reads only the batches after it. The highest batch is left to later reads:
+    it may be half written, while every batch below it is complete. Returns
+    ``snapshot_path``.
     """
     changes = spark.read.parquet(path)
+    highest = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    changes = changes.where(F.col(BATCH_COLUMN) < F.lit(highest))
     if snapshot is not None:
         base = spark.read.parquet(snapshot)
         covered = base.agg(F.max(BATCH_COLUMN)).first()[0]

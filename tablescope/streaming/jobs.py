@@ -3,11 +3,9 @@
 Each job reads arriving Parquet files from a landing folder, keeps its
 running aggregate in Spark's state store (restored from the checkpoint after
 a stop or a lost executor) and writes every micro-batch's changed rows to a
-changelog table (see ``changelog``). By default no watermark is set: rows
-count however late they arrive, so state holds one entry per key; for very
-many keys use the RocksDB state store provider. The day-keyed jobs accept
-``max_lateness_days`` to bound their state with an event-time watermark when
-rows later than that may be ignored.
+changelog table (see ``changelog``). No watermark is set: rows count however
+late they arrive, so state holds one entry per key; for very many keys use the
+RocksDB state store provider.
 
 ``start`` returns the running ``StreamingQuery``; ``run`` processes
 everything available now, stops, and returns the current result table.
@@ -48,29 +46,10 @@ def source(
     return reader.parquet(folder)
 
 
-def _by_day(rows: DataFrame, max_lateness_days: int | None) -> tuple[DataFrame, str]:
-    """Rows keyed by their day; with a lateness bound, by an event-time watermark on that day.
-
-    Without a bound every row counts however late it arrives, and state keeps
-    one entry per key. With a bound, a day's state is dropped once the
-    watermark passes it, and rows arriving later than that are ignored.
-    """
-    if max_lateness_days is None:
-        return rows, "date"
-    timed = rows.withColumn("day", F.col("date").cast("timestamp"))
-    return timed.withWatermark("day", f"{int(max_lateness_days)} days"), "day"
-
-
-def _day_to_date(df: DataFrame, key: str) -> DataFrame:
-    return df.withColumn("date", F.col(key).cast("date")).drop("day") if key == "day" else df
-
-
-def province_daily_counts(rows: DataFrame, max_lateness_days: int | None = None) -> DataFrame:
+def province_daily_counts(rows: DataFrame) -> DataFrame:
     """Running ``(province, date, num_patients)`` over patient rows with a parsed confirmation day."""
     dated = rows.select("province", parse_date("confirmed_date").alias("date")).where(F.col("date").isNotNull())
-    keyed, key = _by_day(dated, max_lateness_days)
-    counts = keyed.groupBy("province", key).agg(F.count(F.lit(1)).alias("num_patients"))
-    return _day_to_date(counts, key).select("province", "date", "num_patients")
+    return dated.groupBy("province", "date").agg(F.count(F.lit(1)).alias("num_patients"))
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -80,14 +59,12 @@ def word_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_mean_temp(rows: DataFrame, max_lateness_days: int | None = None) -> DataFrame:
+def daily_mean_temp(rows: DataFrame) -> DataFrame:
     """Running ``(date, avg_temp, n_values)`` over readings with a parsed day and temperature."""
     typed = rows.select(parse_date("date").alias("date"), parse_number("avg_temp").alias("t")).where(
         F.col("date").isNotNull() & F.col("t").isNotNull()
     )
-    keyed, key = _by_day(typed, max_lateness_days)
-    means = keyed.groupBy(key).agg(mean("t").alias("avg_temp"), F.count("t").alias("n_values"))
-    return _day_to_date(means, key).select("date", "avg_temp", "n_values")
+    return typed.groupBy("date").agg(mean("t").alias("avg_temp"), F.count("t").alias("n_values"))
 
 
 def station_day_readings(rows: DataFrame) -> DataFrame:

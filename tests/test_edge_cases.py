@@ -283,3 +283,32 @@ def test_first_tokens_of_a_blank_corpus_is_empty(spark):
     # Made-up blank lines only.
     df = spark.createDataFrame([(1, 1, ""), (1, 2, "   ")], "book_id long, line_no int, value string")
     assert text.first_tokens(df, ["book_id", "line_no"], 3).count() == 0
+
+
+def test_mean_keeps_small_values(spark):
+    df = spark.createDataFrame([(1e-13,), (3e-13,)], "x double")
+    assert df.agg(stats.mean("x")).first()[0] == pytest.approx(2e-13)
+
+
+def test_exact_quantiles_keep_the_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 3.0)], "g string, value double")
+    found = {(r["g"], r["value"]) for r in stats.exact_quantiles(df, ["g"], [0.5]).collect()}
+    assert found == {(None, 1.0), ("a", 3.0)}
+
+
+def test_lossless_csv_keeps_texts_like_the_null_marker(spark, scratch):
+    from tablescope.sources import files
+
+    rows = [("\\N",), ("\\\\N",), (None,), ("",), ("N",)]
+    files.write_csv(spark.createDataFrame(rows, "x string"), f"{scratch}/csv", lossless=True)
+    got = files.read_csv(spark, f"{scratch}/csv", files.text_schema(["x"]), lossless=True)
+    assert sorted(map(repr, (r[0] for r in got.collect()))) == sorted(repr(r[0]) for r in rows)
+
+
+def test_numbers_end_with_the_text_and_previews_show_nulls(spark):
+    from tablescope.functions.parse import is_number_text
+    from tablescope.operators.profile import preview
+
+    df = spark.createDataFrame([("12 ", None)], "x string, y string")
+    assert df.select(is_number_text("x")).first()[0] is False
+    assert '"y":null' in preview(df, "t").first()["row"]

@@ -53,7 +53,6 @@ def test_chain_depth_small_graph(spark, scratch):
         graph.links_of(df, "patient_id", "infected_by"),
         df.select(F.col("patient_id").alias("id")).union(df.select("infected_by")).distinct().dropna(),
         f"{scratch}/shuffled",
-        broadcast_rows=0,
     )
     assert {r["id"]: (r["depth"], r["root"]) for r in small.collect()} == {
         k: v for k, v in got.items() if v[0] is not None

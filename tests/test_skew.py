@@ -52,8 +52,7 @@ def test_hot_keys_give_the_same_answer(spark, skewed, fn, sql):
     assert_same_rows(spark_rows(fn(spark, skewed)), duck_rows(duck(skewed), sql))
 
 
-@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
-def test_super_spreader_chains(spark, skewed, broadcast_rows, scratch):
+def test_super_spreader_chains(spark, skewed, scratch):
     from tablescope.operators import graph
 
     pairs = duck(skewed).execute("SELECT patient_id, infected_by FROM patient_info").fetchall()
@@ -62,6 +61,6 @@ def test_super_spreader_chains(spark, skewed, broadcast_rows, scratch):
     links = graph.links_of(df, "patient_id", "infected_by")
     ids = df.select(F.col("patient_id").alias("id")).distinct()
     nodes = ids.unionByName(links.select(F.col("parent").alias("id"))).distinct()
-    found = graph.distance_to_root(links, nodes, f"{scratch}/levels", broadcast_rows=broadcast_rows)
+    found = graph.distance_to_root(links, nodes, f"{scratch}/levels")
     got = {r["id"]: (r["depth"], r["root"]) for r in found.collect()}
     assert {k: v for k, v in got.items() if k in want} == {k: v for k, v in want.items() if v[0] is not None}

@@ -93,15 +93,3 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want))
     odd = str(data_root() / "odd")
     assert streams.landing(spark, odd, "book_lines") == (odd, "book_lines.parquet")
-
-
-@pytest.mark.parametrize("build", [jobs.daily_mean_temp, jobs.province_daily_counts])
-def test_lateness_bound_keeps_answers_for_timely_rows(spark, scratch, build):
-    table = "weather" if build is jobs.daily_mean_temp else "patient_info"
-    rows = spark.read.parquet(str(data_root() / "odd" / f"{table}.parquet"))
-    landing = f"{scratch}/landing"
-    rows.write.parquet(landing)
-    keys = jobs.KEYS[build.__name__]
-    bounded = jobs.run(spark, build(jobs.source(spark, landing), max_lateness_days=3), keys,
-                       f"{scratch}/out", f"{scratch}/cp")
-    assert_same_rows(spark_rows(bounded), spark_rows(build(rows)))
