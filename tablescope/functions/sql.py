@@ -9,7 +9,7 @@ same ones as the Spark code.
 from __future__ import annotations
 
 from .parse import DATE_PATTERN, NUMBER_PATTERN
-from .text import TOKEN_PATTERN
+from .text import TOKEN_PATTERN, WHITE_SPACE
 
 # The blank characters written as a DuckDB string expression.
 _BLANKS_SQL = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '"
@@ -36,6 +36,11 @@ def blank_sql(col: str) -> str:
     return f"({col} IS NULL OR trim({col}, {_BLANKS_SQL}) = '')"
 
 
+def fold_sql(col: str) -> str:
+    """DuckDB expression lower-casing a text and removing surrounding white space."""
+    return f"trim(lower({col}), '{WHITE_SPACE}')"
+
+
 def tokens_sql(col: str) -> str:
     """DuckDB expression giving the list of tokens of a line."""
     return f"regexp_extract_all({col}, '{TOKEN_PATTERN}')"

@@ -20,6 +20,11 @@ TOKEN_PATTERN = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 )
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = "".join(
+    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,3 +38,8 @@ def split_words(c: Column | str) -> Column:
 def has_words(c: Column | str) -> Column:
     """True when the line holds at least one token."""
     return _col(c).rlike(TOKEN_PATTERN)
+
+
+def fold(c: Column | str) -> Column:
+    """Lower-cased text without surrounding white space, so that spellings of one name meet."""
+    return F.btrim(F.lower(_col(c)), F.lit(WHITE_SPACE))

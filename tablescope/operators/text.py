@@ -69,6 +69,25 @@ def top_words_by(df: DataFrame, group: str, k: int = 25, column: str = "value")
     )
 
 
+def distinctive_words(df: DataFrame, group: str, k: int = 25, column: str = "value") -> DataFrame:
+    """The ``k`` words of each group with the highest score: ``(group, rank, word, n, n_groups, score)``.
+
+    The score is the word's count in the group times the logarithm of how rare
+    the word is among the groups; a word found in every group scores 0. Scores
+    equal to 9 decimals are ties, broken by word.
+    """
+    counts = words(df, column, keep=[group]).groupBy(group, "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_groups"))
+    n_all = df.where(has_words(column)).agg(F.count_distinct(group)).scalar()
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.ln(n_all / F.col("n_groups")))
+    order = Window.partitionBy(group).orderBy(F.round("score", 9).desc(), F.asc("word"))
+    return (
+        scored.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(group, F.col("rank").cast("int").alias("rank"), "word", "n", "n_groups", "score")
+    )
+
+
 def first_tokens(df: DataFrame, order, k: int = 10, column: str = "value") -> DataFrame:
     """The first ``k`` tokens in reading order: ``(rank, token)``.
 

@@ -48,6 +48,16 @@ def book_word_frequency_by_book(spark: SparkSession, data_dir: str, k: int = 25)
     return text.top_words_by(_lines(spark, data_dir), "book_id", k)
 
 
+def book_distinctive_words(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """``(book_id, rank, word, n, n_books, score)``: the ``k`` words that most set each book apart."""
+    return text.distinctive_words(_lines(spark, data_dir), "book_id", k).withColumnRenamed("n_groups", "n_books")
+
+
+def content_word_frequency_from_text(spark: SparkSession, corpus_dir: str, stops_dir: str, k: int = 25) -> DataFrame:
+    """``book_content_word_frequency`` over plain text files; every line of ``stops_dir`` is a stop word."""
+    return text.top_words(text.word_counts(read_lines(spark, corpus_dir), stop_words=read_lines(spark, stops_dir)), k)
+
+
 def book_first_tokens(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """``(rank, token)``: the first ``k`` tokens in reading order."""
     return text.first_tokens(_lines(spark, data_dir), READING_ORDER, k)
@@ -89,6 +99,17 @@ SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n FROM (
 WHERE rank <= 25
 """
 
+BOOK_DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS (SELECT book_id, word, count(*) AS n
+           FROM (SELECT book_id, unnest({tokens_sql('value')}) AS word FROM book_lines) GROUP BY ALL),
+b AS (SELECT word, count(*) AS n_books FROM c GROUP BY word),
+s AS (SELECT book_id, word, n, n_books, n * ln((SELECT count(DISTINCT book_id) FROM c) / n_books) AS score
+      FROM c JOIN b USING (word))
+SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n, n_books, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 9) DESC, word) AS rank FROM s)
+WHERE rank <= 25
+"""
+
 BOOK_FIRST_TOKENS_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, token FROM (
   SELECT token, row_number() OVER (ORDER BY book_id, line_no, copy, pos) AS rank FROM (

@@ -14,9 +14,13 @@ from ..functions.columns import year_month
 from ..functions.parse import parse_date, parse_number
 from ..functions.sql import corr_sql, date_sql, mean_sql, number_sql
 from ..operators.align import align, count_by, mean_by, panel_corr, panel_corr_by
-from ..sources.tables import read_table
+from ..operators.regression import least_squares
+from ..operators.stats import mean
+from ..sources.files import read_csv, text_schema
+from ..sources.tables import PATIENT_COLUMNS, WEATHER_COLUMNS, read_table
 
 CUTOFF = "2020-01-01"
+CLIMATE = ("avg_temp", "precipitation", "max_wind_speed", "avg_relative_humidity")
 
 
 def _searches_from(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
@@ -67,31 +71,41 @@ def daily_cases_search_corr(spark: SparkSession, data_dir: str, cutoff: str = CU
     return panel_corr(daily_cases_search_panel(spark, data_dir, cutoff), "num_patients", "search")
 
 
-def monthly_province_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(province, month, num_patients, avg_temp)`` for province-months in both tables.
-
-    Cases count patient rows with a parsed confirmation date; temperatures
-    average the parsed values of every weather row with a parsed date.
-    Provinces match exactly as stored; NULL matches nothing.
-    """
-    patients = read_table(spark, data_dir, "patient_info")
-    cases = count_by(
+def _monthly_cases(patients: DataFrame) -> DataFrame:
+    """Patient rows per province and month of confirmation: ``(province, month, num_patients)``."""
+    return count_by(
         patients.select("province", parse_date("confirmed_date").alias("d"))
         .where(F.col("d").isNotNull())
         .select("province", year_month("d").alias("month")),
         ["province", "month"],
         "num_patients",
     )
-    weather = read_table(spark, data_dir, "weather")
-    temps = mean_by(
-        weather.select("province", parse_date("date").alias("d"), parse_number("avg_temp").alias("avg_temp"))
+
+
+def _monthly_weather(weather: DataFrame, measures) -> DataFrame:
+    """Mean of each measure per province and month: ``(province, month, *measures)``."""
+    return (
+        weather.select("province", parse_date("date").alias("d"), *(parse_number(m).alias(m) for m in measures))
         .where(F.col("d").isNotNull())
-        .select("province", year_month("d").alias("month"), "avg_temp"),
-        ["province", "month"],
-        "avg_temp",
-        "avg_temp",
+        .groupBy("province", year_month("d").alias("month"))
+        .agg(*(mean(m).alias(m) for m in measures))
     )
-    return align(cases, temps, ["province", "month"]).select("province", "month", "num_patients", "avg_temp")
+
+
+def province_months(patients: DataFrame, weather: DataFrame, measures=("avg_temp",)) -> DataFrame:
+    """``(province, month, num_patients, *measures)`` for province-months in both raw tables."""
+    keys = ["province", "month"]
+    return align(_monthly_cases(patients), _monthly_weather(weather, measures), keys).select(*keys, "num_patients", *measures)
+
+
+def monthly_province_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(province, month, num_patients, avg_temp)`` for province-months in both tables.
+
+    Cases count patient rows with a parsed confirmation date; temperatures
+    average the parsed values of every weather row with a parsed date.
+    Provinces match exactly as stored; NULL matches nothing.
+    """
+    return province_months(read_table(spark, data_dir, "patient_info"), read_table(spark, data_dir, "weather"))
 
 
 def monthly_province_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +118,27 @@ def monthly_province_corr_by_province(spark: SparkSession, data_dir: str) -> Dat
     return panel_corr_by(monthly_province_panel(spark, data_dir), ["province"], "num_patients", "avg_temp", "n_months")
 
 
+def monthly_province_corr_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """``monthly_province_corr`` over headered CSV exports.
+
+    ``csv_dir`` holds one folder of CSV files per table, ``patient_info`` and
+    ``weather``, written with the lossless options of ``sources.write_csv``.
+    """
+    patients = read_csv(spark, f"{csv_dir}/patient_info", text_schema(PATIENT_COLUMNS), lossless=True)
+    weather = read_csv(spark, f"{csv_dir}/weather", text_schema(WEATHER_COLUMNS), lossless=True)
+    return panel_corr(province_months(patients, weather), "num_patients", "avg_temp")
+
+
+def monthly_cases_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weather measures go with monthly case counts once the others are held constant.
+
+    ``(term, coefficient, std_error, r_squared, n_obs)`` of a least-squares fit
+    over the province-months that have cases and a mean of all four measures.
+    """
+    patients, weather = (read_table(spark, data_dir, name) for name in ("patient_info", "weather"))
+    return least_squares(province_months(patients, weather, CLIMATE), "num_patients", CLIMATE)
+
+
 def unmatched_case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(date, missing_in, n_patients)``: case days without weather or search rows.
 

@@ -18,6 +18,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = (
     "patient_info",
+    "patient_exports",
     "weather",
     "search_trend",
     "book_lines",
