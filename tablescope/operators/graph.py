@@ -2,17 +2,17 @@
 
 The breadth-first search runs level by level as DataFrame joins: the nodes
 found at level ``d`` are joined with the links that point at them to give the
-nodes of level ``d + 1``. Each level is written as a table on shared
-storage and read back, which cuts the lineage (a lost executor recomputes one
-level, not the whole search); the result's plan has one scan per level. The driver only reads each level's row count.
+nodes of level ``d + 1``. Each level is written as one partition of a table on
+shared storage, which cuts the lineage (a lost executor recomputes one level,
+not the whole search) and leaves plans with one scan of that table at any
+depth. The driver only reads each level's row count.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def links_of(df: DataFrame, child: str, parent: str) -> DataFrame:
@@ -35,9 +35,9 @@ def distance_to_root(links: DataFrame, nodes: DataFrame, work_dir: str) -> DataF
     Returns ``(id, depth, root)`` for the nodes that reach a root; nodes that
     only reach cycles are absent.
 
-    Every level is written as a table under ``work_dir`` (a new folder on
+    Every level is written as a partition of one table under ``work_dir`` (a new folder on
     shared storage) and read back: that cuts the lineage, so a lost executor
-    recomputes one level, and the result is backed by those tables. Children
+    recomputes one level, and the result is backed by that table. Children
     reached at a level are new unless placed at an earlier level other than
     the roots (a root is never a child), so only those levels are excluded.
     The driver reads each level's row count. Adaptive execution picks each join
@@ -45,30 +45,23 @@ def distance_to_root(links: DataFrame, nodes: DataFrame, work_dir: str) -> DataF
     """
     links = _written(links, f"{work_dir}/links")
     with_link = links.select(F.col("child").alias("id")).distinct()
-    frontier = _written(
-        nodes.join(with_link, "id", "left_anti").select("id", F.col("id").alias("root")), f"{work_dir}/level-0"
-    )
-    size = frontier.count()
-    levels = [frontier.select("id", F.lit(0).alias("depth"), "root")]
-    placed = []
+    roots = nodes.join(with_link, "id", "left_anti").select("id", F.col("id").alias("root"))
+    levels = f"{work_dir}/levels"
+    columns = StructType([*roots.schema, StructField("depth", IntegerType())])
+
+    def placed() -> DataFrame:
+        return links.sparkSession.read.schema(columns).parquet(levels)
+
     depth = 0
-    while size > 0:
-        depth += 1
+    frontier = _written(roots, f"{levels}/depth=0")
+    while frontier.count():
         parents = frontier.withColumnRenamed("id", "parent")
-        step = (
-            links.join(parents, "parent")
-            .groupBy(F.col("child").alias("id"))
-            .agg(F.min("root").alias("root"))
-        )
-        if placed:
-            earlier = reduce(DataFrame.unionByName, [p.select("id") for p in placed])
-            step = step.join(earlier, "id", "left_anti")
-        frontier = _written(step, f"{work_dir}/level-{depth}")
-        size = frontier.count()
-        placed.append(frontier)
-        if size:
-            levels.append(frontier.select("id", F.lit(depth).alias("depth"), "root"))
-    return reduce(DataFrame.unionByName, levels)
+        step = links.join(parents, "parent").groupBy(F.col("child").alias("id")).agg(F.min("root").alias("root"))
+        if depth:
+            step = step.join(placed().where("depth > 0").select("id"), "id", "left_anti")
+        depth += 1
+        frontier = _written(step, f"{levels}/depth={depth}")
+    return placed().select("id", "depth", "root")
 
 
 def chain_depth(

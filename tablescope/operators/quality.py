@@ -9,15 +9,18 @@ key, so no key's rows are ever gathered in one place.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import is_blank, is_number_text, parse_date, parse_number
 from ..sources.files import write_parquet
 from .stats import mean
 
+log = logging.getLogger(__name__)
+
 
 def failed_checks(checks: dict[str, Column]) -> Column:
     """Array of the names of the checks that are true, in ascending order, each once."""
@@ -45,7 +48,7 @@ def validate(
     """Write rows passing every check, typed, to ``clean_path`` and the rest, raw with
     ``reasons``, to ``quarantine_path``; both folders must not exist.
 
-    Clean plus quarantined rows equal the input rows.
+    Clean plus quarantined rows equal the input rows; both counts are logged with their folders.
     """
     # The reasons come out of a one-element explode: a filter on a generated
     # column is not pushed below its generator, so each row's checks (regular
@@ -53,8 +56,11 @@ def validate(
     # in the projection. The row count is unchanged.
     flagged = df.select("*", F.explode(F.array(failed_checks(checks))).alias("reasons"))
     passing = F.size("reasons") == F.lit(0)
-    write_parquet(typed(flagged.where(passing).drop("reasons")), clean_path)
-    write_parquet(flagged.where(~passing), quarantine_path)
+    good, bad = typed(flagged.where(passing).drop("reasons")), flagged.where(~passing)
+    for name, rows, path in (("clean", good, clean_path), ("quarantined", bad, quarantine_path)):
+        written = Observation(name)
+        write_parquet(rows.observe(written, F.count(F.lit(1)).alias("n")), path)
+        log.info("%d %s rows in %s", written.get["n"], name, path)
     clean = spark.read.parquet(clean_path)
     quarantined = spark.read.parquet(quarantine_path)
     counts = clean.agg(F.count(F.lit(1)).alias("n")).select(F.lit("clean").alias("table"), "n").unionByName(

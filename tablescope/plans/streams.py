@@ -15,6 +15,9 @@ from ..sources.tables import table_path
 from ..operators import quality
 from ..streaming import jobs
 
+# Files in one micro-batch, so that a failure repeats a batch and not the whole backlog.
+FILES_PER_BATCH = 1000
+
 
 def landing(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """Folder and file pattern to stream a table from.
@@ -33,7 +36,7 @@ def landing(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
 def _run(spark, data_dir, table, build, keys, name, output, checkpoint) -> DataFrame:
     output = output or new_folder(spark, f"{name}_out")
     checkpoint = checkpoint or new_folder(spark, f"{name}_checkpoint")
-    rows = jobs.source(spark, *landing(spark, data_dir, table))
+    rows = jobs.source(spark, *landing(spark, data_dir, table), files_per_batch=FILES_PER_BATCH)
     return jobs.run(spark, build(rows), keys, output, checkpoint)
 
 

@@ -61,6 +61,17 @@ def test_chain_depth_small_graph(spark, scratch):
                    "f": (None, None), "g": (0, "g"), "h": (None, None)}
 
 
+def test_chain_plan_has_the_same_size_at_any_depth(spark, scratch):
+    def scans(length):
+        rows = [(str(i), str(i - 1) if i else None) for i in range(length)]
+        df = spark.createDataFrame(rows, "patient_id string, infected_by string")
+        found = graph.chain_depth(df, f"{scratch}/{length}")
+        assert found.agg(F.max("depth")).first()[0] == length - 1
+        return found._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+    assert scans(5) == scans(15)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_infection_chain_depth_matches_brute_force(spark, scale):
     folder = str(data_root() / scale)
