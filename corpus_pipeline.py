@@ -24,14 +24,24 @@ from tablescope.llm import grades, jaccard, packing, repeats, secrets
 from tablescope.llm.tables import read_corpus, written
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    docs = docs.withColumn("text", text)
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in ``document``, where no operator's own columns meet them."""
+    return docs.select("doc_id", "text", F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("document"))
+
+
+def _together(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the ``text`` that ``apart`` now has."""
+
+    def column(name: str) -> Column:
+        old = F.col(f"document.`{name}`")
+        return F.coalesce(F.length("text").cast("long"), old).alias(name) if name == "n_chars" else old
+
+    return apart.select(*(F.col("text") if c == "text" else column(c) for c in docs.columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = grades.train(docs, read_corpus(spark, sf_dir, "labels"))
-    return grades.grade_documents(docs, model).filter("kept").select(*docs.columns)
+    return _together(grades.grade_documents(_apart(docs), model).filter("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +51,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    kept = repeats.remove_repeats(docs).filter("n_removed = 0 OR n_removed < n_bytes")
-    return _with_text(kept, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))).select(*docs.columns)
+    kept = repeats.remove_repeats(_apart(docs)).filter("n_removed = 0 OR n_removed < n_bytes")
+    return _together(kept.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))), docs)
 
 
 def mark_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _with_text(secrets.redact_secrets(docs), F.col("text")).select(*docs.columns)
+    return _together(secrets.redact_secrets(_apart(docs)), docs)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

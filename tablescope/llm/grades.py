@@ -104,14 +104,15 @@ def fit(
 def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> GradeModel | None:
     """Model fitted to at most ``sample`` rated documents, chosen by a hash of their id.
 
-    A document rated more than once takes its lowest grade; incomplete ratings
-    are left out. None without two different grades.
+    A document rated more than once takes its lowest grade, and of several texts
+    under one id the first in order counts; incomplete ratings are left out. None
+    without two different grades.
     """
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2)
     rated = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
     rated = rated.groupBy("doc_id").agg(F.min(grade).alias("grade")).orderBy(F.xxhash64("doc_id")).limit(sample)
-    joined = docs.join(F.broadcast(rated), "doc_id").select(features(F.col("text")).alias("features"), "grade")
-    table = joined.toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    table = texts.select(features(F.col("text")).alias("features"), "grade").toArrow()
     grades = table["grade"].to_numpy().astype(np.int64)
     if len(np.unique(grades)) < 2:
         return None

@@ -32,6 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .shingles import BASE, dealt, joined, mixed, powers, slices, text_bytes
 from .tables import read_corpus, written
@@ -270,7 +271,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     left = compared.filter(F.col("kind") == OPEN)
     strings = written(_repeated_strings(_surroundings(by_row.drop("document"), left, parts), parts), "strings")
     marks = compared.filter(F.col("kind") == SETTLED).union(_text_anchors(texts, parts, True)).union(strings)
-    schema = f"document {by_row.schema['document'].dataType.simpleString()}, {RESULT}"
+    schema = StructType([by_row.schema["document"], *StructType.fromDDL(RESULT)])
     kept = by_row.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(_kept, schema)
     return kept.select("document.*", *(column.split()[0] for column in RESULT.split(", ")))
 

@@ -132,8 +132,8 @@ def _spans(rule: Rule, order: int) -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``secrets``: start, rule, end and kind of each span, by start and rule.
 
-    Positions are code points, ends exclusive. Columns of ``docs`` named
-    ``secrets``, ``candidate_id`` or ``rules`` are replaced.
+    Positions are code points, ends exclusive. A column of ``docs`` named
+    ``secrets`` is replaced; ``candidate_id`` and ``rules`` are left out.
     """
     docs = docs.drop("secrets", "candidate_id", "rules").withColumn("text", F.coalesce("text", F.lit("")))
     found = candidates(docs.select("doc_id", "text"), rules)
