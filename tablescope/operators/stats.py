@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import total
+from ..sources.scratch import new_folder
 
 
 def _col(c: Column | str) -> Column:
@@ -175,9 +176,15 @@ def exact_quantiles(long: DataFrame, keys, probs, buckets: int = 64) -> DataFram
     totals and their running offsets form a small table; the running count
     inside each bucket is then a window over that bucket alone. A group with
     very many distinct values is spread over its buckets.
+
+    The counts are written once to the session's shared folder, since bounds,
+    totals and ranks all read them: ``long`` is computed a single time.
     """
     keys = list(keys)
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("k"))
+    path = new_folder(long.sparkSession, "value-counts")
+    counts.write.parquet(path)
+    counts = long.sparkSession.read.schema(counts.schema).parquet(path)
     if buckets > 1:
         cuts = [i / buckets for i in range(1, buckets)]
         bounds = counts.groupBy(*keys).agg(

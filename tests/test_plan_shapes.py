@@ -100,3 +100,9 @@ def test_filters_on_the_validated_table_reach_the_scan(spark, scratch):
     out = weather.validate_weather(spark, folder(), f"{scratch}/clean", f"{scratch}/bad")
     text = plan_text(out.clean.where(F.col("date") >= F.lit("2020-01-01").cast("date")))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2020-01-01)]" in text
+
+
+def test_exact_summary_reads_the_table_once_more_for_its_quartiles(spark):
+    """Counts for the quartiles are written when the summary is called; what is left scans the table once."""
+    text = plan_text(weather.weather_summary(spark, folder()))
+    assert len(re.findall(r"Location: .*weather\.parquet", text)) == 1
