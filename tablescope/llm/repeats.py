@@ -86,8 +86,11 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 _PLAIN = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 
 
-def _text_anchors(texts: DataFrame, parts: int, settled_only: bool) -> DataFrame:
-    """Anchors dealt by gram, one for equal surroundings in a slice; or else the others, dealt by row."""
+def _text_anchors(texts: DataFrame, parts: int) -> DataFrame:
+    """Anchors dealt by gram, one for equal surroundings in a slice.
+
+    The others are settled by it. They are dealt by row, to parts below 0 (``~part``), apart from those to compare.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,16 +105,13 @@ def _text_anchors(texts: DataFrame, parts: int, settled_only: bool) -> DataFrame
                 settled = np.zeros(len(order), bool)
                 settled[order] = docs[order] > first
                 places = (places - bounds[text]).astype(np.int32)
-                if settled_only:
-                    part = _row_part(row[settled], parts)
-                    found = dealt(part, row[settled], docs[settled], places[settled])
-                    yield _batch([(p, SETTLED, r, d, x, b"") for p, r, d, x in found])
-                else:
-                    keep = ~settled
-                    keys = np.stack([gram[keep], around[keep]], axis=1)
-                    part = (gram[keep] % np.uint64(parts)).astype(np.int32)
-                    found = dealt(part, row[keep], docs[keep], places[keep], keys)
-                    yield _batch([(p, OPEN, r, d, x, k) for p, r, d, x, k in found])
+                found = dealt(~_row_part(row[settled], parts), row[settled], docs[settled], places[settled])
+                yield _batch([(p, SETTLED, r, d, x, b"") for p, r, d, x in found])
+                keep = ~settled
+                keys = np.stack([gram[keep], around[keep]], axis=1)
+                part = (gram[keep] % np.uint64(parts)).astype(np.int32)
+                found = dealt(part, row[keep], docs[keep], places[keep], keys)
+                yield _batch([(p, OPEN, r, d, x, k) for p, r, d, x, k in found])
 
     return texts.mapInArrow(find, PLACES)
 
@@ -125,9 +125,14 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _compare_surroundings(found: DataFrame, parts: int) -> DataFrame:
-    """Anchors settled by a smaller document with equal surroundings, and those left to compare."""
+    """Anchors settled by a smaller document with equal surroundings, and those left to compare.
+
+    Anchors that a slice has settled are passed on: another scan may cut other slices and settle others.
+    """
 
     def settle(table: pa.Table) -> pa.Table:
+        if table["part"][0].as_py() < 0:
+            return table.set_column(0, "part", pc.bit_wise_not(table["part"]))
         rows, docs, places = _unpacked(table)
         gram, around = joined(table["extra"], np.uint64).reshape(-1, 2).T
         order = np.lexsort((docs, around, gram))
@@ -267,10 +272,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by_row = keyed.withColumn("part", F.pmod("row", F.lit(parts)).cast("int"))
     texts = keyed.drop("document")
 
-    compared = written(_compare_surroundings(_text_anchors(texts, parts, False), parts), "anchors")
+    compared = written(_compare_surroundings(_text_anchors(texts, parts), parts), "anchors")
     left = compared.filter(F.col("kind") == OPEN)
     strings = written(_repeated_strings(_surroundings(by_row.drop("document"), left, parts), parts), "strings")
-    marks = compared.filter(F.col("kind") == SETTLED).union(_text_anchors(texts, parts, True)).union(strings)
+    marks = compared.filter(F.col("kind") == SETTLED).union(strings)
     schema = StructType([by_row.schema["document"], *StructType.fromDDL(RESULT)])
     kept = by_row.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(_kept, schema)
     return kept.select("document.*", *(column.split()[0] for column in RESULT.split(", ")))
