@@ -23,7 +23,7 @@ DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join((EMAIL, DATE, ADDRESS, CARD, PHONE))
+BEFORE_CARDS = "|".join((EMAIL, DATE, ADDRESS))
 
 # The Gregorian calendar repeats after 400 years of 146,097 = 189 * 773 days.
 CYCLE_START, CYCLE_DAYS, CYCLE_STEP = "1800-01-01", 146_097, 773
@@ -78,6 +78,29 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda a, b: a + b)
 
 
+def _personal(text: Column) -> Column:
+    """The pattern that finds the personal data of ``text``, its valid card numbers spelled out.
+
+    Other numbers may stand a blank or hyphen away from a card's, so every run of 13 to 19 digits between separators
+    is checked; of valid ones that begin at the same place, the longest is taken. Numbers in the format of a card
+    that hold no personal data are found too, and stay.
+    """
+    numbers = F.array_join(F.regexp_extract_all(text, F.lit(r"\d(?:[ -]?\d){12,}+"), F.lit(0)), "|")
+    runs = [
+        F.regexp_extract_all(numbers, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{more}}})(?!\d))"), F.lit(1))
+        for more in range(18, 11, -1)
+    ]
+    valid = F.filter(F.array_distinct(F.concat(*runs)), lambda run: _luhn_sum(F.regexp_replace(run, r"\D", "")) % 10 == 0)
+    cards = F.when(F.size(valid) > 0, F.concat(F.lit(r"(?<![\d+])(?:"), F.array_join(valid, "|"), F.lit(r")(?!\d)|")))
+
+    def pattern(cards: Column) -> Column:
+        found = F.concat(F.lit(f"{BEFORE_CARDS}|"), cards, F.lit(PHONE))
+        return F.concat(found, F.lit(r"|(?<![\d+])\d(?:[ -]?(?!"), found, F.lit(r")\d){12,18}(?!\d)"))
+
+    with_cards = F.get(F.transform(F.array(F.coalesce(cards, F.lit(""))), pattern), 0)
+    return F.when(text.rlike(CARD), with_cards).otherwise(F.lit(f"{BEFORE_CARDS}|{PHONE}"))
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last permuted, the last one making the check valid; failing numbers stay."""
     body = _letters(F.substring(value, F.lit(1), F.length(value) - 1), key)
@@ -101,7 +124,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """Pseudonym of one match of ``PERSONAL``; numbers and dates that are not valid stay."""
+    """Pseudonym of one value found; numbers and dates that are not valid stay."""
     country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D))?", 0)
     return (
         F.when(value.contains("@"), F.concat(_letters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
@@ -114,12 +137,14 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_personal``, the values found."""
-    pattern = F.lit(PERSONAL)
-    docs = docs.withColumn("n_personal", F.coalesce(F.regexp_count("text", pattern), F.lit(0)).cast("long"))
-    between = F.split("text", PERSONAL, -1)
+    docs = docs.withColumn("n_personal", _personal(F.col("text")))
+    pattern = F.col("n_personal")
+    count = F.coalesce(F.regexp_count("text", pattern), F.lit(0)).cast("long")
+    between = F.split("text", pattern, -1)
     new = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda value: pseudonym(value, key))
     pieces = F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return docs.withColumn("text", F.when(F.col("n_personal") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
+    text = F.when(count > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
+    return docs.withColumns({"text": text, "n_personal": count})
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
