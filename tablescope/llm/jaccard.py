@@ -15,8 +15,9 @@ The lists are cut into tasks without losing a link:
    shingle are connected, and each connected group is searched in one task; small groups are pooled, and a large one is cut into
    blocks, every two of which are searched together.
 
-Copies of a text are searched once. A search skips documents that are already
-connected, so a large group of near copies costs few comparisons. Rows without
+Copies of a text are searched once and count as so many links. All links are
+verified, but only their numbers and the pairs that connect a group are kept, so
+the result of a large group of near copies stays small. Rows without
 ``doc_id`` and texts without words are linked with nothing; NULL text has no words.
 """
 
@@ -155,8 +156,11 @@ def _meetings(sets: DataFrame, parts: int, percent: int) -> DataFrame:
     return sets.mapInArrow(deal, PACKETS).groupBy("part").applyInArrow(connect, "a bigint, b bigint")
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Similar pairs of ``sets`` by their places, enough to connect all that are connected."""
+def similar_sets(
+    sets: list[np.ndarray], weights: np.ndarray, blocks: np.ndarray | None = None, percent: int = PERCENT
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """For each of ``sets`` the weight of all that are similar to it, and enough similar pairs, by
+    their places, to connect all that are connected. With ``blocks``, only sets of different blocks are compared."""
     sizes = np.array([len(s) for s in sets], np.int64)
     hashes, owners = np.concatenate([*sets, np.empty(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(hashes, kind="stable")
@@ -166,50 +170,58 @@ def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
     list_of = np.empty(len(hashes), np.int64)
     list_of[order] = np.repeat(np.arange(len(starts)), lengths)
     group, pairs, at = np.arange(len(sets)), [], 0
+    links, filled = np.zeros(len(sets), np.int64), np.zeros(len(starts), np.int64)
+
+    def merged(lists: np.ndarray) -> np.ndarray:
+        """In how many of ``lists`` each set before the current one occurs."""
+        parts = [owners[a : a + n] for a, n in zip(starts[lists].tolist(), filled[lists].tolist())]
+        return np.bincount(np.concatenate([*parts, owners[:0]]), minlength=len(sets))
+
     for x, size in enumerate(sizes.tolist()):
-        lists = list_of[at : at + size]
+        own = list_of[at : at + size]
         at += size
-        lists = lists[lengths[lists] > 1]
+        lists = own[lengths[own] > 1]
         least = int(needed(size, percent))
-        if not size or len(lists) < least:
-            continue
-        lists = lists[np.argsort(lengths[lists], kind="stable")]
-        n_long = min(int(least / (0.01 * np.log2(lengths[lists[-1]]) + 1)), least - 1)
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        merged = np.concatenate([owners[starts[k] : starts[k] + lengths[k]] for k in short.tolist()])
-        found = np.bincount(merged[merged < x], minlength=1)
-        candidates = np.flatnonzero(found >= least - n_long)
-        candidates = candidates[np.argsort(-found[candidates], kind="stable")]
-        tried = False
-        while len(candidates := candidates[group[candidates] != group[x]]):
-            if tried:  # many are left: merging the long lists too beats looking up each
-                merged = np.concatenate([owners[starts[k] : starts[k] + lengths[k]] for k in long.tolist()] or [some[:0]])
-                some, candidates = candidates, candidates[:0]
-                shared = found[some] + np.bincount(merged, minlength=len(sets))[some]
-            else:
-                some, candidates, tried = candidates[:16], candidates[16:], True
-                shared = found[some].copy()
+        if size and len(lists) >= least:
+            lists = lists[np.argsort(lengths[lists], kind="stable")]
+            n_long = min(int(least / (0.01 * np.log2(lengths[lists[-1]]) + 1)), least - 1)
+            short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
+            found = merged(short)
+            some = np.flatnonzero(found >= least - n_long)
+            if blocks is not None:
+                some = some[blocks[some] != blocks[x]]
+            shared = found[some]
+            if len(some) > 16:  # merging the long lists too beats looking up each
+                shared = shared + merged(long)[some]
+            elif len(some):
                 for k in long.tolist():
                     holders = owners[starts[k] : starts[k] + lengths[k]]
                     place = np.searchsorted(holders, some)
                     shared += holders[np.minimum(place, len(holders) - 1)] == some
-            for y in some[100 * shared >= percent * (size + sizes[some] - shared)].tolist():
-                if group[y] != group[x]:
-                    pairs.append((y, x))
-                    group[group == group[x]] = group[y]
-    return pairs
+            near = some[100 * shared >= percent * (size + sizes[some] - shared)]
+            links[x] += weights[near].sum()
+            links[near] += weights[x]
+            joins, first = np.unique(group[near], return_index=True)
+            pairs += [(y, x) for g, y in zip(joins.tolist(), near[first].tolist()) if g != group[x]]
+            if len(joins):
+                group[np.isin(group, joins)] = group[x]
+        filled[own] += 1
+    return links, pairs
 
 
 def _searched(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs ``a``, ``b`` within each group of ``groups`` (``node``, ``component``)."""
+    """Similar pairs ``a``, ``b`` that connect each group of ``groups`` (``node``, ``component``, ``n_docs``), and
+    rows with ``a`` = ``b`` whose ``links`` add up to the documents similar to that text."""
     sized = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
     pools = max(1, 2 * groups.count() // GROUP)
-    placed = groups.join(sized, "component").select(F.col("node").alias("text_id"), "component", "blocks")
+    placed = groups.join(sized, "component").select(F.col("node").alias("text_id"), "component", "n_docs", "blocks")
     block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
     cells = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pooled = F.col("blocks") == 1
     cells = cells.select(
         "text_id",
+        "n_docs",
+        "block",
         F.when(pooled, F.pmod(F.xxhash64("component"), F.lit(pools))).otherwise(F.col("component")).alias("cell"),
         F.when(pooled, -1).otherwise(F.least("block", "other")).alias("row"),
         F.when(pooled, -1).otherwise(F.greatest("block", "other")).alias("column"),
@@ -217,23 +229,27 @@ def _searched(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         ids = table["text_id"].to_numpy()
-        pairs = similar_pairs([np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()], percent)
-        places = np.array(pairs, np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[places[:, 0]], "b": ids[places[:, 1]]})
+        sets = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
+        across = table["row"][0] != table["column"][0]  # pairs within a block are counted where it meets itself
+        links, pairs = similar_sets(sets, table["n_docs"].to_numpy(), table["block"].to_numpy() if across else None, percent)
+        places, some = np.array(pairs, np.int64).reshape(-1, 2), np.flatnonzero(links)
+        a, b = (np.concatenate([ids[places[:, k]], ids[some]]) for k in (0, 1))
+        return pa.table({"a": a, "b": b, "links": np.concatenate([np.zeros(len(places), np.int64), links[some]])})
 
-    return cells.join(sets, "text_id").groupBy("cell", "row", "column").applyInArrow(search, "a bigint, b bigint")
+    return cells.join(sets, "text_id").groupBy("cell", "row", "column").applyInArrow(search, "a bigint, b bigint, links bigint")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row of ``docs``.
 
+    ``n_links`` is the number of other rows with a ``doc_id`` that are similar, copies included.
     ``component_id`` is the smallest ``doc_id`` reachable over links. Texts are
     told apart by a 64-bit hash.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), "text")
     packets = written(_counted(texts.select("text_id", "text"), parts), "shingle-counts")
-    firsts = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
+    firsts = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("n_docs"))
     sizes = written(_sizes(packets).join(firsts, "text_id"), "shingle-sizes")
 
     unshared = F.col("low_size") - F.coalesce("shared", F.lit(0))
@@ -249,20 +265,29 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     chosen = texts.join(hopeful.select("text_id", "doc_id"), ["doc_id", "text_id"]).select("text_id", "text")
     sets = chosen.mapInArrow(hashed, "text_id bigint, hashes binary").dropDuplicates(["text_id"])
     sets = written(sets, "shingle-sets")
-    groups = written(components(_meetings(sets, parts, percent)), "groups")
-    linked = components(_searched(sets, groups, percent)).withColumnRenamed("node", "text_id")
+    weights = sizes.select(F.col("text_id").alias("node"), "n_docs")
+    groups = written(components(_meetings(sets, parts, percent)).join(weights, "node"), "groups")
+    searched = written(_searched(sets, groups, percent), "links")
+    linked = components(searched.select("a", "b")).withColumnRenamed("node", "text_id")
+    links = searched.filter("a = b").groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("links"))
 
     smallest = linked.join(sizes, "text_id").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = linked.join(smallest, "component").select("text_id", "component_id")
-    known = sizes.join(linked, "text_id", "left").select(
-        "text_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    known = sizes.join(linked, "text_id", "left").join(links, "text_id", "left").select(
+        "text_id",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"),
     )
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     return texts.select("doc_id", "text_id").join(known, "text_id").select(
-        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(alone, 0).otherwise(F.col("n_links")).alias("n_links"),
     )
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shingles and class of near duplicates of every document, at a similarity of 0.75 or more."""
+    """Shingles, links and class of near duplicates of every document, at a similarity of 0.75 or more."""
     return similar_documents(read_corpus(spark, data_dir, "documents"))
