@@ -38,6 +38,9 @@ from .shingles import BASE, dealt, joined, mixed, powers, slices, text_bytes
 from .tables import read_corpus, written
 
 LENGTH, GRAM = 50, 16
+PIECE = 1 << 18  # bytes searched for anchors at once
+RUN = 1 << 13  # surroundings sorted at once, unless more share one gram
+DEALT = 4  # parts for each shuffle partition; a task holds one of them at a time
 REACH = LENGTH - GRAM  # bytes before an anchor's gram, and after it, that strings through it reach
 BEFORE, AFTER = REACH, LENGTH
 PLACES = "part int, kind int, rows binary, docs binary, places binary, extra binary"
@@ -62,7 +65,22 @@ def _sliding(x: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place, text number, gram hash and surroundings' hash of every anchor of the texts in ``data``."""
+    """Place, text number, gram hash and surroundings' hash of every anchor of the texts in ``data``.
+
+    The bytes are taken in pieces, each with as many more on both sides as can decide on its anchors.
+    """
+    found = [_piece_anchors(data[:0], bounds[:1])]
+    for at in range(0, len(data), PIECE):
+        begin, end = max(0, at - 2 * LENGTH), min(len(data), at + PIECE + 2 * LENGTH)
+        inner = bounds[(bounds > begin) & (bounds < end)]
+        places, _, grams, around = _piece_anchors(data[begin:end], np.concatenate([[begin], inner, [end]]) - begin)
+        own = (places >= at - begin) & (places < at - begin + PIECE)
+        places = places[own] + begin
+        found.append((places, np.searchsorted(bounds, places, side="right") - 1, grams[own], around[own]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _piece_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none.astype(np.uint64), none.astype(np.uint64)
@@ -155,8 +173,8 @@ def _compare_surroundings(found: DataFrame, parts: int) -> DataFrame:
     return found.groupBy("part").applyInArrow(settle, PLACES)
 
 
-def _located(texts: pa.Table, marks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes and bounds of the texts, and for each mark of their rows its text number and place in the bytes."""
+def _located(texts: pa.Table, marks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes and bounds of the texts, and for each mark of their rows its text number, place in the bytes and own number."""
     data, bounds = text_bytes(texts["text"].combine_chunks())
     rows, places = joined(marks["rows"], np.int64), joined(marks["places"], np.int32)
     order = np.argsort(rows, kind="stable")
@@ -165,7 +183,7 @@ def _located(texts: pa.Table, marks: pa.Table) -> tuple[np.ndarray, np.ndarray,
     begin, end = np.searchsorted(rows, own), np.searchsorted(rows, own, side="right")
     text = np.repeat(np.arange(len(own)), end - begin)
     index = np.arange(len(text)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin) + np.repeat(begin, end - begin)
-    return data, bounds, text, bounds[text] + places[index]
+    return data, bounds, text, bounds[text] + places[index], order[index]
 
 
 def _surroundings(texts: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
@@ -174,9 +192,9 @@ def _surroundings(texts: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         if not texts.num_rows or not marks.num_rows:
             return _PLACES.empty_table()
-        data, bounds, text, at = _located(texts, marks)
+        data, bounds, text, at, _ = _located(texts, marks)
         out = []
-        for some in np.array_split(np.arange(len(at)), len(at) // 100_000 + 1):
+        for some in np.array_split(np.arange(len(at)), len(at) // RUN + 1):
             index = at[some, None] + np.arange(-BEFORE, AFTER)
             inside = (index >= bounds[text[some], None]) & (index < bounds[text[some] + 1, None])
             around = np.where(inside, data[np.clip(index, 0, len(data) - 1)], 0).astype(np.uint8)
@@ -192,37 +210,60 @@ def _surroundings(texts: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
     return texts.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(cut, PLACES)
 
 
-def string_buckets(around: np.ndarray) -> np.ndarray:
-    """Bucket numbers of all 50-byte strings in the rows of ``around``, equal for equal strings.
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Equal keys as equal numbers."""
+    return np.unique(keys, return_inverse=True)[1].astype(np.int32)
+
+
+def string_buckets(around: np.ndarray) -> list[np.ndarray]:
+    """For every place in the rows of ``around``, bucket numbers of the 50-byte strings there, equal for equal strings.
 
     Buckets of 8-byte grams are refined by the bucket at a later offset: two
     numbers of the last round make one of the next.
     """
-    grams = np.lib.stride_tricks.sliding_window_view(around, 8, axis=1)
-    buckets = np.unique(np.ascontiguousarray(grams).view(np.uint64)[..., 0], return_inverse=True)[1].reshape(len(around), -1)
+    buckets = [_numbered(np.ascontiguousarray(around[:, at : at + 8]).view(np.uint64)[:, 0]) for at in range(around.shape[1] - 7)]
     for offset in (8, 16, LENGTH - 32):
-        pairs = buckets[:, :-offset] * np.int64(buckets.max() + 1) + buckets[:, offset:]
-        buckets = np.unique(pairs, return_inverse=True)[1].reshape(pairs.shape)
+        buckets = [_numbered(a.astype(np.int64) << 32 | b) for a, b in zip(buckets, buckets[offset:])]
     return buckets
 
 
+def _same_gram_runs(around: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of ``around`` in runs of ``RUN`` or more that hold all rows of their grams. Equal strings have equal grams."""
+    first, second = np.ascontiguousarray(around[:, BEFORE : BEFORE + GRAM]).view(np.uint64).T
+    order = np.lexsort((second, first))
+    new = np.flatnonzero((np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)) + 1
+    at = 0
+    while at < len(order):
+        later = np.searchsorted(new, at + RUN)
+        end = int(new[later]) if later < len(new) else len(order)
+        yield order[at:end]
+        at = end
+
+
 def _repeated_strings(surroundings: DataFrame, parts: int) -> DataFrame:
-    """Starts of the strings that also occur in a smaller document."""
+    """Where strings begin that also occur in a smaller document: the first place of each run, and the run's length."""
+
+    def repeated(around: np.ndarray, room: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        again = np.zeros((len(around), REACH + 3), bool)  # one more on each side, where runs end
+        for start, buckets in enumerate(string_buckets(around)):
+            valid = np.flatnonzero((start >= BEFORE - room[:, 0]) & (start + LENGTH <= BEFORE + room[:, 1]))
+            smallest = np.full(len(around), np.iinfo(np.int64).max)
+            np.minimum.at(smallest, buckets[valid], docs[valid])
+            again[valid, start + 1] = smallest[buckets[valid]] < docs[valid]
+        anchor, start = np.nonzero(again[:, 1:] & ~again[:, :-1])
+        return anchor, start, np.nonzero(again[:, :-1] & ~again[:, 1:])[1] - start
 
     def refine(table: pa.Table) -> pa.Table:
         rows, docs, places = _unpacked(table)
         extra = joined(table["extra"], np.uint8).reshape(len(rows), -1)
-        buckets = string_buckets(extra[:, 2:])
-        start = np.arange(buckets.shape[1])
-        valid = (start >= BEFORE - extra[:, :1].astype(int)) & (start + LENGTH <= BEFORE + extra[:, 1:2].astype(int))
-        anchor, start = np.nonzero(valid)
-        buckets = buckets[anchor, start]
-        smallest = np.full(buckets.max(initial=0) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(smallest, buckets, docs[anchor])
-        again = smallest[buckets] < docs[anchor]
-        anchor, start = anchor[again], start[again]
-        found = dealt(_row_part(rows[anchor], parts), rows[anchor], docs[anchor], (places[anchor] - BEFORE + start).astype(np.int32))
-        return pa.Table.from_batches([_batch([(p, STRING, r, d, x, b"") for p, r, d, x in found])])
+        found = []
+        for run in _same_gram_runs(extra[:, 2:]):
+            anchor, start, count = repeated(extra[run, 2:], extra[run, :2].astype(np.int64), docs[run])
+            anchor = run[anchor]
+            begin = (places[anchor] - BEFORE + start).astype(np.int32)
+            packets = dealt(_row_part(rows[anchor], parts), rows[anchor], docs[anchor], begin, count.astype(np.int32))
+            found += [(p, STRING, r, d, x, n) for p, r, d, x, n in packets]
+        return pa.Table.from_batches([_batch(found)])
 
     return surroundings.groupBy("part").applyInArrow(refine, PLACES)
 
@@ -235,12 +276,14 @@ def _kept(texts: pa.Table, marks: pa.Table) -> pa.Table:
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
     names = [column.split()[0] for column in RESULT.split(", ")]
     depth = None
-    for kind, before, after in ((SETTLED, BEFORE, AFTER), (STRING, 0, LENGTH)):
-        data, bounds, text, at = _located(texts, marks.filter(pc.equal(marks["kind"], kind)))
+    for kind, before, after in ((SETTLED, BEFORE, AFTER), (STRING, 0, LENGTH - 1)):
+        some = marks.filter(pc.equal(marks["kind"], kind))
+        data, bounds, text, at, own = _located(texts, some)
         depth = np.zeros(len(data) + 1, np.int32) if depth is None else depth
+        more = joined(some["extra"], np.int32)[own] if kind == STRING else 0
         np.add.at(depth, np.maximum(at - before, bounds[text]), 1)
-        np.add.at(depth, np.minimum(at + after, bounds[text + 1]), -1)
-    gone = np.cumsum(depth[:-1]) > 0
+        np.add.at(depth, np.minimum(at + after + more, bounds[text + 1]), -1)
+    gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
     rows = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         cut = gone[a:b]
@@ -261,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     read, as a table does.
     """
     docs = docs.drop(*(column.split()[0] for column in RESULT.split(", ")))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = DEALT * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text, last = F.coalesce("text", F.lit("")), F.lit(2**63 - 1)
     keyed = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"),
