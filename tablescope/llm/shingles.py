@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS = 5
+PIECE = 1 << 18  # bytes hashed at once, unless a word is longer
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
@@ -38,12 +39,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Per text, the sorted hashes of its distinct five-word shingles, A-Z lower-cased.
-
-    A text with fewer words has one shingle, all of them; one without words has none.
-    """
-    data, bounds = text_bytes(texts)
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of the texts in ``data``, and where it begins. Bytes are taken in pieces that end between words."""
     word = ~_BLANK[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
@@ -51,11 +48,27 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     inner = bounds[(bounds > 0) & (bounds < len(data))]
     begins[inner] = word[inner]
     ends[inner - 1] = word[inner - 1]
-    begins, ends = np.nonzero(begins)[0], np.nonzero(ends)[0] + 1
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * powers(len(data)), out=total[1:])
-    unshift = powers(len(data) + 1, np.uint64(pow(int(BASE), -1, 2**64)))
-    words = mixed((total[ends] - total[begins]) * unshift[begins])
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    hashes, first = np.empty(len(begins), np.uint64), 0
+    while first < len(begins):
+        last = max(first + 1, int(np.searchsorted(ends, begins[first] + PIECE, side="right")))
+        start, stop = begins[first], ends[last - 1]
+        total = np.zeros(stop - start + 1, np.uint64)
+        np.cumsum(_BYTES[data[start:stop]] * powers(stop - start), out=total[1:])
+        unshift = powers(stop - start + 1, np.uint64(pow(int(BASE), -1, 2**64)))
+        own = slice(first, last)
+        hashes[own] = mixed((total[ends[own] - start] - total[begins[own] - start]) * unshift[begins[own] - start])
+        first = last
+    return hashes, begins
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text, the sorted hashes of its distinct five-word shingles, A-Z lower-cased.
+
+    A text with fewer words has one shingle, all of them; one without words has none.
+    """
+    data, bounds = text_bytes(texts)
+    words, begins = _words(data, bounds)
     rows = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
     for k in range(WORDS):
         rows = rows * BASE + words[k : k + len(rows)]
