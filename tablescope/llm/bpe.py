@@ -10,8 +10,13 @@ state behind its right part, and an arc exists where the one of its left part
 did. The automaton stores these copies as references with the merge's rank as a
 time, which keeps it as small as the merge list.
 
-A word then has one path through the automaton. It is found from left to right
-by table look-ups, without replaying merges.
+A word then has one path through the automaton. It is found by transition tables:
+one leads from letter to letter to the longest token that begins at a place, the
+other tells whether the state reached so far has an arc for it. If not, the next
+shorter token is tried, and a state without any way on is left for good. The
+second table is filled with the arcs that words ask for, as all of them would be
+the square of the vocabulary. Tasks get the automaton as a broadcast of fixed
+size and keep it, with the words they have met, from one task to the next.
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -33,6 +37,8 @@ WORD = rf"{CONTRACTIONS}|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 # Texts whose words change when their characters are composed or lower-cased one by one.
 IRREGULAR = r"[\p{M}İΣ]"
 END = "</w>"
+LAST = "\n"  # stands for a word's end; no byte's letter
+ARCS = 1 << 20
 ROWS = 500
 
 
@@ -40,15 +46,33 @@ class MergeAutomaton:
     """Token automaton of a vocabulary with word ends."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]]):
-        self.vocabulary = vocabulary
         self.labels = {token: text for text, token in vocabulary.items()}
-        self.longest = max(map(len, vocabulary), default=1)
         self.parts: dict[int, tuple[int, int]] = {}
         self.rank: dict[int, int] = {}
         self.closed: dict[tuple[int, int], int] = {}
         for rank, (left, right) in enumerate(merges):
             self._add_gadget(rank, vocabulary[left], vocabulary[right], vocabulary[left + right])
-        self.has_arc = lru_cache(1 << 18)(self._has_arc)
+        # From each letter to the next; the token spelled so far stands under the empty text.
+        self.letters: dict = {}
+        self.size: dict[int, int] = {}
+        for text, token in vocabulary.items():
+            at = self.letters
+            spelled = text.removesuffix(END) + LAST if text.endswith(END) else text
+            for letter in spelled:
+                at = at.setdefault(letter, {})
+            at[""] = token
+            self.size[token] = len(spelled)
+        self.shorter = {token: self._shorter(text) for text, token in vocabulary.items()}
+        self.arcs: dict[tuple[int, int], bool] = {}
+        self.words: dict[str, tuple[bytes, bytes]] = {}  # what the words met so far encode to
+
+    def _shorter(self, text: str) -> int | None:
+        """The longest token that ``text`` begins with, itself left out."""
+        at, found = self.letters, None
+        for letter in text.removesuffix(END) if text.endswith(END) else text[:-1]:
+            at = at[letter]
+            found = at.get("", found)
+        return found
 
     def _add_gadget(self, rank: int, left: int, right: int, merged: int) -> None:
         self.closed[left, right] = rank
@@ -73,20 +97,43 @@ class MergeAutomaton:
 
     def encode(self, letters: str) -> list[int]:
         """Tokens along the path that spells ``letters`` and ends a word."""
-        size = len(letters)
-        last, origin = [-1] * (size + 1), [0] * (size + 1)
-        for end in range(1, size + 1):
-            close = END if end == size else ""
-            for start in range(max(0, end - self.longest), end):
-                token = self.vocabulary.get(letters[start:end] + close)
-                if token is not None and (start == 0 or last[start] >= 0 and self.has_arc(last[start], token)):
-                    last[end], origin[end] = token, start
-                    break
-        path, end = [], size
-        while end:
-            path.append(last[end])
-            end = origin[end]
-        return path[::-1]
+        word = letters + LAST
+        arcs, path, at = self.arcs, [], 0
+        dead = {len(letters)}  # places from which no path ends the word
+        token = self._longest(word, 0)
+        while at < len(word):
+            while token is not None:
+                if at + self.size[token] not in dead:
+                    if not path:
+                        break
+                    step = path[-1], token
+                    open_ = arcs.get(step)
+                    if open_ is None:
+                        if len(arcs) >= ARCS:
+                            arcs.clear()
+                        open_ = arcs[step] = self._has_arc(*step)
+                    if open_:
+                        break
+                token = self.shorter[token]
+            if token is None:
+                dead.add(at)
+                token = path.pop()
+                at -= self.size[token]
+                token = self.shorter[token]
+            else:
+                path.append(token)
+                at += self.size[token]
+                token = self._longest(word, at)
+        return path
+
+    def _longest(self, word: str, begin: int) -> int | None:
+        at, found = self.letters, None
+        for place in range(begin, len(word)):
+            at = at.get(word[place])
+            if at is None:
+                break
+            found = at.get("", found)
+        return found
 
     def decode(self, tokens: list[int]) -> str:
         """The labels of the arcs taken, separated by blanks."""
@@ -117,10 +164,11 @@ def encode_texts(docs: DataFrame, tokenizer: dict) -> DataFrame:
         F.when(odd, text).alias("irregular"),
     )
 
+    model = tokenizer["model"]
+    shared = docs.sparkSession.sparkContext.broadcast(MergeAutomaton(model["vocab"] | specials, model["merges"]))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tokenizer["model"]
-        automaton = MergeAutomaton(model["vocab"] | specials, model["merges"])
-        letters, cache = byte_letters(), {}
+        automaton, letters = shared.value, byte_letters()
 
         def encoded(word: str) -> tuple[bytes, bytes]:
             if word in specials:
@@ -139,7 +187,7 @@ def encode_texts(docs: DataFrame, tokenizer: dict) -> DataFrame:
                     mended = [row if text is None else _irregular_words(text, specials) for row, text in pairs]
                     words = pa.array(mended, pa.list_(pa.string()))
                 ids, decoded = [], []
-                for row in encoded_rows(words, encoded, cache):
+                for row in encoded_rows(words, encoded, automaton.words):
                     ids.append(b"".join([pair[0] for pair in row]))
                     decoded.append(b" ".join([pair[1] for pair in row]))
                 columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())]
