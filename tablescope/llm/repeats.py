@@ -40,7 +40,7 @@ from .tables import read_corpus, written
 LENGTH, GRAM = 50, 16
 PIECE = 1 << 18  # bytes searched for anchors at once
 RUN = 1 << 13  # surroundings sorted at once, unless more share one gram
-DEALT = 4  # parts for each shuffle partition; a task holds one of them at a time
+PART = 8 << 20  # bytes of text for each part that a task holds at a time
 REACH = LENGTH - GRAM  # bytes before an anchor's gram, and after it, that strings through it reach
 BEFORE, AFTER = REACH, LENGTH
 PLACES = "part int, kind int, rows binary, docs binary, places binary, extra binary"
@@ -304,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     read, as a table does.
     """
     docs = docs.drop(*(column.split()[0] for column in RESULT.split(", ")))
-    parts = DEALT * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART
     text, last = F.coalesce("text", F.lit("")), F.lit(2**63 - 1)
     keyed = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"),
