@@ -96,7 +96,7 @@ def dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """The columns' values by part, each column's as bytes."""
     order = np.argsort(part, kind="stable")
     part = part[order]
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
     columns = [column[order] for column in columns]
     for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
         yield int(part[a]), *(column[a:b].tobytes() for column in columns)
