@@ -1,4 +1,8 @@
-"""Shortest distance from every node to a root along parent links.
+"""Distances and descendants along parent links.
+
+The shortest distance from every node to a root is searched for breadth-first,
+as nodes may have several parents. Where each has one, all chains are followed
+together in steps that double in length, so a long chain takes few rounds.
 
 The breadth-first search runs level by level as DataFrame joins: the nodes
 found at level ``d`` are joined with the links that point at them to give the
@@ -10,7 +14,7 @@ depth. The driver only reads each level's row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -79,3 +83,92 @@ def chain_depth(
     return ids.join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("depth").cast("int").alias("depth"), "root"
     )
+
+
+def _doubled(links: DataFrame, work_dir: str) -> tuple[DataFrame, bool]:
+    """Follow each node's one link in steps of 1, 2, 4, ... until every chain has ended or only runs in circles.
+
+    ``links`` has ``(id, parent)``, ``parent`` NULL at a chain's end; every parent is an id. Returns ``(id, top, depth,
+    size, height)`` and whether there are circles: the last node reached and the links to it, how many nodes reach
+    ``id``, itself included, and from how far at most. With circles, ``top`` is on one for all that lead there, and
+    the other columns mean nothing.
+    """
+    start = links.select(
+        "id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("depth"),
+        F.lit(1).cast("long").alias("size"), F.lit(0).cast("long").alias("height"),
+    )
+    state, step, reached = _written(start, f"{work_dir}/step=0"), 1, None
+    while True:
+        full = state.where(F.col("depth") == step)
+        count = full.select("top").distinct().count()
+        if count in (0, reached):
+            return state, count > 0
+        gained = full.groupBy(F.col("top").alias("id")).agg(F.sum("size").alias("more"), F.max("height").alias("above"))
+        onward = state.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("further"))
+        joined = state.join(onward, "top").join(gained, "id", "left").select(
+            "id", F.col("next").alias("top"), (F.col("depth") + F.col("further")).alias("depth"),
+            (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
+            F.greatest("height", F.col("above") + step).alias("height"),
+        )
+        state, step, reached = _written(joined, f"{work_dir}/step={step}"), 2 * step, count
+
+
+def descendants(df: DataFrame, work_dir: str, id_col: str = "patient_id", parent_col: str = "infected_by") -> DataFrame:
+    """Per distinct id: ``(id_col, n_direct, n_total, generations)``, the nodes below it and the links to the farthest.
+
+    A node's parent is its smallest ``parent_col`` other than NULL and itself. Where links run in a circle, all nodes
+    on it are below each other, each counted once and never below itself. ``work_dir`` is a new folder on shared storage.
+    """
+    node, parent = F.col(id_col), F.col(parent_col)
+    own = df.select(node.alias("id"), parent.alias("parent")).groupBy("id").agg(F.min(F.when(F.col("parent") != F.col("id"), F.col("parent"))).alias("parent"))
+    own = _written(own, f"{work_dir}/parents")
+    outside = own.select(F.col("parent").alias("id")).where("id IS NOT NULL").distinct().join(own, "id", "left_anti")
+    links = own.union(outside.select("id", F.lit(None).cast("string")))
+    found, circles = _doubled(links, f"{work_dir}/chains")
+    total, generations = F.col("size") - 1, F.col("height")
+    if circles:
+        # Nodes on a circle become ends of their chains; each circle is then unrolled from its smallest node.
+        on_circle = _on_circles(links, found, f"{work_dir}/circles")
+        cut = links.join(on_circle.select("id", F.lit(True).alias("circle")), "id", "left").select(
+            "id", F.when(F.col("circle").isNull(), F.col("parent")).alias("parent")
+        )
+        found, _ = _doubled(cut, f"{work_dir}/trees")
+        first = on_circle.withColumn("parent", F.when(F.col("id") != F.col("circle"), F.col("parent")))
+        places, _ = _doubled(first.select("id", "parent"), f"{work_dir}/places")
+        around = Window.partitionBy("top").orderBy(F.desc("depth"))
+        members = places.select("id", "top", "depth").join(found.select("id", "size", "height"), "id")
+        # Reaching a node takes the difference in depth from those before it, and once around from those after it.
+        before = F.max(F.col("height") + F.col("depth")).over(around.rowsBetween(Window.unboundedPreceding, 0))
+        behind = F.max(F.col("height") + F.col("depth")).over(around.rowsBetween(1, Window.unboundedFollowing))
+        length = F.count(F.lit(1)).over(Window.partitionBy("top"))
+        whole = members.select(
+            "id", F.sum("size").over(Window.partitionBy("top")).alias("circle_size"),
+            (F.greatest(before, behind + length) - F.col("depth")).alias("circle_height"),
+        )
+        found = found.join(whole, "id", "left")
+        total, generations = F.coalesce("circle_size", "size") - 1, F.coalesce("circle_height", "height")
+    direct = own.where("parent IS NOT NULL").groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return own.select("id").join(found, "id").join(direct, "id", "left").select(
+        F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_direct"), total.alias("n_total"), generations.cast("int").alias("generations")
+    )
+
+
+def _on_circles(links: DataFrame, found: DataFrame, work_dir: str) -> DataFrame:
+    """``(id, parent, circle)`` of the nodes on circles, ``circle`` being the smallest id on it.
+
+    ``found`` holds the last steps of ``_doubled``; those that never end stop on a circle, at each of its nodes.
+    """
+    longest = found.agg(F.max("depth")).scalar()
+    nodes = found.where(F.col("depth") == longest).select(F.col("top").alias("id")).distinct()
+    circle = _written(links.join(nodes, "id").select("id", "parent"), f"{work_dir}/links")
+    # The smallest id among the next 1, 2, 4, ... nodes; once that changes nowhere, it is the whole circle's.
+    state, step, changed = circle.select("id", F.col("parent").alias("to"), F.col("id").alias("circle")), 1, True
+    while changed:
+        onward = state.select(F.col("id").alias("to"), F.col("to").alias("next"), F.col("circle").alias("other"))
+        joined = state.join(onward, "to").select(
+            "id", F.col("next").alias("to"), F.least("circle", "other").alias("circle"), (F.col("other") < F.col("circle")).alias("changed")
+        )
+        joined = _written(joined, f"{work_dir}/step={step}")
+        changed = not joined.where("changed").isEmpty()
+        state, step = joined.drop("changed"), 2 * step
+    return circle.join(state.select("id", "circle"), "id")

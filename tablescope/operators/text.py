@@ -10,7 +10,7 @@ shuffle, so neither sorts the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import has_words, split_words
@@ -108,3 +108,35 @@ def first_tokens(df: DataFrame, order, k: int = 10, column: str = "value") -> Da
     return gathered.select(F.posexplode(reading).alias("position", "token")).select(
         (F.col("position") + F.lit(1)).cast("int").alias("rank"), "token"
     )
+
+
+def word_pairs(lines: DataFrame, k: int, column: str = "value") -> DataFrame:
+    """``(rank, word_a, word_b, n, score)``: the ``k`` pairs of neighbouring words that belong together most.
+
+    ``score`` is the log-likelihood ratio of a pair's count against what the
+    counts of its words let expect; pairs rarer than that are left out. Scores
+    equal after rounding to 3 decimals are ties, broken by the words.
+    """
+    words = split_words(column)
+    neighbours = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.struct(a.alias("word_a"), b.alias("word_b")))
+    pairs = lines.select(F.explode(neighbours).alias("pair")).where("pair.word_b IS NOT NULL")
+    counts = pairs.groupBy("pair.word_a", "pair.word_b").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").cast("double")).scalar()
+    for word, count in (("word_a", "a"), ("word_b", "b")):
+        counts = counts.join(counts.groupBy(word).agg(F.sum("n").alias(count)), word)
+    n, a, b, every = F.col("n"), F.col("a"), F.col("b"), F.col("every")
+
+    def cell(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
+
+    score = 2 * (
+        cell(n, a * b / every)
+        + cell(a - n, a * (every - b) / every)
+        + cell(b - n, (every - a) * b / every)
+        + cell(every - a - b + n, (every - a) * (every - b) / every)
+    )
+    scored = counts.select("word_a", "word_b", "n", "a", "b", total.alias("every")).where("n > a * b / every")
+    scored = scored.select("word_a", "word_b", "n", score.alias("score"))
+    order = (F.round("score", 3).desc(), "word_a", "word_b")
+    best = scored.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word_a", "word_b", "n", "score")

@@ -53,6 +53,11 @@ def book_distinctive_words(spark: SparkSession, data_dir: str, k: int = 25) -> D
     return text.distinctive_words(_lines(spark, data_dir), "book_id", k).withColumnRenamed("n_groups", "n_books")
 
 
+def book_word_pairs(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """The ``k`` pairs of neighbouring words of a line that belong together most: ``(rank, word_a, word_b, n, score)``."""
+    return text.word_pairs(_lines(spark, data_dir), k)
+
+
 def content_word_frequency_from_text(spark: SparkSession, corpus_dir: str, stops_dir: str, k: int = 25) -> DataFrame:
     """``book_content_word_frequency`` over plain text files; every line of ``stops_dir`` is a stop word."""
     return text.top_words(text.word_counts(read_lines(spark, corpus_dir), stop_words=read_lines(spark, stops_dir)), k)
@@ -110,6 +115,21 @@ SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n, n_books, score FROM (
 WHERE rank <= 25
 """
 
+BOOK_WORD_PAIRS_SQL = f"""
+WITH t AS (SELECT {tokens_sql('value')} AS toks FROM book_lines),
+c AS (SELECT pair[1] AS word_a, pair[2] AS word_b, count(*) AS n
+      FROM (SELECT unnest(list_transform(range(1, len(toks)), lambda i: [toks[i], toks[i + 1]])) AS pair FROM t) GROUP BY ALL),
+m AS (SELECT *, sum(n) OVER (PARTITION BY word_a)::DOUBLE AS a, sum(n) OVER (PARTITION BY word_b)::DOUBLE AS b,
+             sum(n) OVER ()::DOUBLE AS z FROM c),
+s AS (SELECT word_a, word_b, n, 2 * (n * ln(n * z / (a * b))
+             + CASE WHEN a > n THEN (a - n) * ln((a - n) * z / (a * (z - b))) ELSE 0 END
+             + CASE WHEN b > n THEN (b - n) * ln((b - n) * z / ((z - a) * b)) ELSE 0 END
+             + CASE WHEN z - a - b + n > 0 THEN (z - a - b + n) * ln((z - a - b + n) * z / ((z - a) * (z - b))) ELSE 0 END) AS score
+      FROM m WHERE n > a * b / z)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 3) DESC, word_a, word_b) AS INTEGER) AS rank, word_a, word_b, n, score
+FROM s QUALIFY rank <= 25
+"""
+
 BOOK_FIRST_TOKENS_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, token FROM (
   SELECT token, row_number() OVER (ORDER BY book_id, line_no, copy, pos) AS rank FROM (

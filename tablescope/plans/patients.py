@@ -74,6 +74,15 @@ def infection_chain_depth(spark: SparkSession, data_dir: str, work_dir: str | No
     return graph.chain_depth(raw_patients(spark, data_dir).select("patient_id", "infected_by"), work_dir)
 
 
+def infection_descendants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per patient, ``(n_direct, n_total, generations)``: whom it infected, whom its chains reached, and how far they go.
+
+    A patient's source is the smallest one named. Steps of the search are written under ``work_dir``.
+    """
+    patients = read_table(spark, data_dir, "patient_info").select("patient_id", "infected_by")
+    return graph.descendants(patients, work_dir or new_folder(spark, "infection_descendants"))
+
+
 def validate_patients(
     spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str
 ) -> quality.Validated:

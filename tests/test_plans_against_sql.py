@@ -12,9 +12,11 @@ import inspect
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
-from tablescope.plans import books, customers, outbreak, overview, panels, patients, search, streams, triangles, weather
+from tablescope.plans import (
+    books, customers, export_log, outbreak, overview, panels, patients, search, stations, streams, triangles, weather,
+)
 
-MODULES = (books, customers, outbreak, overview, panels, patients, search, triangles, weather)
+MODULES = (books, customers, export_log, outbreak, overview, panels, patients, search, stations, triangles, weather)
 
 # Results whose row order is part of the answer.
 ORDERED = {"book_word_counts", "book_word_frequency", "book_content_word_frequency"}
