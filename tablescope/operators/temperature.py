@@ -15,12 +15,17 @@ from ..functions.text import fold
 from .stats import mean
 
 
-def readings(weather: DataFrame) -> DataFrame:
-    """Distinct ``(code, province, date, t)`` with a day and a temperature; provinces are folded."""
+def typed_readings(weather: DataFrame) -> DataFrame:
+    """``(code, province, date, t)`` of rows with a day and a temperature; provinces are folded."""
     typed = weather.select(
         "code", fold("province").alias("province"), parse_date("date").alias("date"), parse_number("avg_temp").alias("t")
     )
-    return typed.where("date IS NOT NULL AND t IS NOT NULL").distinct()
+    return typed.where("date IS NOT NULL AND t IS NOT NULL")
+
+
+def readings(weather: DataFrame) -> DataFrame:
+    """The distinct ``typed_readings``."""
+    return typed_readings(weather).distinct()
 
 
 def station_days(weather: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.sql import date_sql, fold_sql
+from ..operators import quality
+from ..operators.temperature import PROVINCE_DAYS_SQL
 from ..sources.scratch import new_folder
 from ..sources.tables import table_path
-from ..operators import quality
-from ..streaming import jobs
+from ..streaming import derived, jobs
 
 # Files in one micro-batch, so that a failure repeats a batch and not the whole backlog.
 FILES_PER_BATCH = 1000
@@ -80,3 +82,57 @@ def stream_patient_state_upsert(
 ) -> DataFrame:
     """Streaming upsert of ``(patient_id, state, released_date, n_rows)`` as patient rows arrive."""
     return _run(spark, data_dir, "patient_info", jobs.patient_state, ["patient_id"], "patient_state", output, checkpoint)
+
+
+def _rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return jobs.source(spark, *landing(spark, data_dir, table), files_per_batch=FILES_PER_BATCH)
+
+
+def _derived(spark, facts, derive, name, output, checkpoint, reach=0) -> DataFrame:
+    output = output or new_folder(spark, f"{name}_out")
+    derived.maintain(facts, derive, output, checkpoint or new_folder(spark, f"{name}_checkpoint"), reach)
+    return derived.current(spark, output)
+
+
+def stream_outbreak_alarm(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Streaming ``(province, date, cases, expected, score)``: days with far more cases than shortly before.
+
+    Late rows can raise, change or withdraw an alarm.
+    """
+    cases = jobs.dated_cases(_rows(spark, data_dir, "patient_info"))
+    return _derived(spark, cases, jobs.outbreak_alarms, "outbreak_alarm", output, checkpoint, reach=1)
+
+
+def stream_case_weather(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Streaming ``(patient_id, province, confirmed_date, avg_temp)``: arriving cases beside arriving weather.
+
+    Either may come first, and a corrected reading changes the cases already matched.
+    """
+    facts = jobs.cases_and_readings(_rows(spark, data_dir, "patient_info"), _rows(spark, data_dir, "weather"))
+    return _derived(spark, facts, jobs.cases_with_weather, "case_weather", output, checkpoint)
+
+
+# Reference SQL over tables registered under their names.
+
+_CASES_SQL = f"""
+SELECT DISTINCT patient_id, {fold_sql('province')} AS province, {date_sql('confirmed_date')} AS date
+FROM patient_info WHERE {date_sql('confirmed_date')} IS NOT NULL
+"""
+
+STREAM_OUTBREAK_ALARM_SQL = f"""
+WITH c AS (SELECT province, date, count(*) AS cases FROM ({_CASES_SQL}) GROUP BY ALL),
+b AS (SELECT a.province, a.date, a.cases, coalesce(p.cases, 0) AS n
+      FROM (SELECT *, unnest(range(3, 10)) AS back FROM c) a
+      LEFT JOIN c p ON p.province IS NOT DISTINCT FROM a.province AND p.date = a.date - CAST(a.back AS INTEGER)),
+s AS (SELECT province, date, cases, avg(n) AS expected, (cases - avg(n)) / greatest(stddev_samp(n), 1) AS score
+      FROM b GROUP BY province, date, cases)
+SELECT * FROM s WHERE round(score, 9) > 3
+"""
+
+STREAM_CASE_WEATHER_SQL = f"""
+SELECT patient_id, province, c.date AS confirmed_date, avg_temp FROM ({_CASES_SQL}) c JOIN ({PROVINCE_DAYS_SQL}) USING (province, date)
+"""

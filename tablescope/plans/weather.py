@@ -87,13 +87,11 @@ def weather_temp_quantiles_by_province(
 
 def weather_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province and month: rows and the mean of each measure."""
-    df = raw_weather(spark, data_dir)
-    d = parse_date("date")
-    return (
-        df.where(d.isNotNull())
-        .groupBy("province", year_month(d).alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), *[mean(parse_number(m)).alias(m) for m in ROLLUP_MEASURES])
+    parsed = raw_weather(spark, data_dir).select(
+        "province", year_month(parse_date("date")).alias("month"), *(parse_number(m).alias(m) for m in ROLLUP_MEASURES)
     )
+    by_month = parsed.where("month IS NOT NULL").groupBy("province", "month")
+    return by_month.agg(F.count(F.lit(1)).alias("n_rows"), *(mean(m).alias(m) for m in ROLLUP_MEASURES))
 
 
 def weather_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

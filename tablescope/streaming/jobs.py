@@ -15,14 +15,16 @@ stopped, with no row lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.columns import year_month
 from ..functions.parse import parse_date, parse_number
-from ..functions.text import split_words
+from ..functions.text import fold, split_words
 from ..operators.quality import distinct_readings, furthest_state
 from ..operators.stats import mean
+from ..operators.temperature import province_days, typed_readings
 from . import changelog
 
 
@@ -91,6 +93,41 @@ def patient_state(rows: DataFrame) -> DataFrame:
     )
 
 
+def dated_cases(rows: DataFrame) -> DataFrame:
+    """``(month, province, date, patient_id)`` of rows with a confirmation day; provinces are folded."""
+    cases = rows.select(fold("province").alias("province"), parse_date("confirmed_date").alias("date"), "patient_id")
+    return cases.where("date IS NOT NULL").select(year_month("date").alias("month"), "*")
+
+
+def outbreak_alarms(cases: DataFrame) -> DataFrame:
+    """``(month, province, date, cases, expected, score)``: days with far more cases than three to nine days before.
+
+    ``cases`` are distinct ``dated_cases``. ``score`` is the surplus in standard deviations of those seven days, of at
+    least one case.
+    """
+    daily = cases.groupBy("month", "province", "date").agg(F.count(F.lit(1)).alias("cases"))
+    before = Window.partitionBy("province").orderBy(F.unix_date("date")).rangeBetween(-9, -3)
+    total, square = (F.coalesce(F.sum(x).over(before), F.lit(0)) for x in (F.col("cases"), F.col("cases") * F.col("cases")))
+    expected = total / 7
+    deviation = F.sqrt((square - total * total / 7) / 6)
+    scored = daily.select("*", expected.alias("expected"), ((F.col("cases") - expected) / F.greatest(deviation, F.lit(1.0))).alias("score"))
+    return scored.where(F.round("score", 9) > 3)
+
+
+def cases_and_readings(patients: DataFrame, weather: DataFrame) -> DataFrame:
+    """Arriving cases and temperatures in one stream of facts: ``patient_id`` is NULL for a reading, ``t`` for a case."""
+    readings = typed_readings(weather).select(year_month("date").alias("month"), "*")
+    return dated_cases(patients).unionByName(readings, allowMissingColumns=True).where("province IS NOT NULL")
+
+
+def cases_with_weather(facts: DataFrame) -> DataFrame:
+    """``(month, patient_id, province, confirmed_date, avg_temp)`` of the cases whose province has a temperature that day."""
+    temps = province_days(facts.where("t IS NOT NULL").select("code", "province", "date", "t"))
+    return facts.where("t IS NULL").join(temps, ["province", "date"]).select(
+        "month", "patient_id", "province", F.col("date").alias("confirmed_date"), "avg_temp"
+    )
+
+
 # Key columns of each running aggregate, by builder name.
 KEYS = {
     "province_daily_counts": ("province", "date"),

@@ -10,7 +10,9 @@ import re
 import pytest
 
 from conftest import data_root
-from tablescope.plans import books, customers, overview, panels, patients, search, triangles, weather
+from tablescope.plans import (
+    books, customers, export_log, outbreak, overview, panels, patients, search, stations, triangles, weather,
+)
 
 # Analyses that write files when called; their plans are checked elsewhere.
 WRITERS = {
@@ -22,8 +24,12 @@ WRITERS = {
     "validate_patients",
     "validate_weather",
     "infection_chain_depth",
+    "infection_descendants",
+    "patients_by_month_span",
     "date_null_audit_with_cleaned",
 }
+# Analyses that need more than column expressions.
+WITH_PYTHON = {"weather_level_shifts"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
 
@@ -39,9 +45,9 @@ def folder() -> str:
 
 
 def _analyses():
-    for module in (books, customers, overview, panels, patients, search, triangles, weather):
+    for module in (books, customers, export_log, outbreak, overview, panels, patients, search, stations, triangles, weather):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_") and name not in WRITERS:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and name not in WRITERS | WITH_PYTHON:
                 params = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
                 if [p.name for p in params] == ["spark", "data_dir"]:
                     yield pytest.param(fn, id=name)

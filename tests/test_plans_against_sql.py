@@ -13,10 +13,10 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
 from tablescope.plans import (
-    books, customers, export_log, outbreak, overview, panels, patients, search, stations, streams, triangles, weather,
+    books, customers, export_log, mart, outbreak, overview, panels, patients, search, stations, streams, triangles, weather,
 )
 
-MODULES = (books, customers, export_log, outbreak, overview, panels, patients, search, stations, triangles, weather)
+MODULES = (books, customers, export_log, mart, outbreak, overview, panels, patients, search, stations, triangles, weather)
 
 # Results whose row order is part of the answer.
 ORDERED = {"book_word_counts", "book_word_frequency", "book_content_word_frequency"}
@@ -43,6 +43,8 @@ STREAM_PAIRS = [
         weather.WEATHER_STATION_DAY_DEDUP_SQL,
         id="stream_weather_station_day_dedup",
     ),
+    pytest.param(streams.stream_outbreak_alarm, streams.STREAM_OUTBREAK_ALARM_SQL, id="stream_outbreak_alarm"),
+    pytest.param(streams.stream_case_weather, streams.STREAM_CASE_WEATHER_SQL, id="stream_case_weather"),
 ]
 
 SCALES = ("sf0.01", "odd")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, spark_rows
+from conftest import assert_same_rows, data_root, duck_rows, spark_rows
 from tablescope.operators import quality
+from tablescope.plans import streams
 from tablescope.streaming import changelog, jobs
 
 
@@ -93,3 +95,36 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want))
     odd = str(data_root() / "odd")
     assert streams.landing(spark, odd, "book_lines") == (odd, "book_lines.parquet")
+
+
+@pytest.mark.parametrize("name", ["outbreak_alarm", "case_weather"])
+def test_derived_results_resume_replay_and_change(spark, scratch, name):
+    """Rows arrive in two waves; the first wave's results are replaced where the second changes them."""
+    folder = str(data_root() / ("sf0.001" if name == "outbreak_alarm" else "odd"))
+    landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
+    tables = ("patient_info",) if name == "outbreak_alarm" else ("patient_info", "weather")
+    halves = {table: split_halves(spark, folder, table) for table in tables}
+
+    def run():
+        return spark_rows(getattr(streams, f"stream_{name}")(spark, landing, output=out, checkpoint=cp))
+
+    def expected():
+        return duck_rows(duck_folders(landing, tables), getattr(streams, f"STREAM_{name}_SQL".upper()))
+
+    for wave in (0, 1):
+        for table in tables:
+            halves[table][wave].write.mode("append").parquet(f"{landing}/{table}.parquet")
+        found = run()
+        assert found
+        assert_same_rows(found, expected())
+    commits = sorted(int(n) for n in os.listdir(f"{cp}/commits") if n.isdigit())
+    os.remove(f"{cp}/commits/{commits[-1]}")
+    os.remove(f"{cp}/commits/.{commits[-1]}.crc")
+    assert_same_rows(run(), expected())
+
+
+def duck_folders(landing, tables):
+    con = duckdb.connect()
+    for table in tables:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{landing}/{table}.parquet/*.parquet')")
+    return con
