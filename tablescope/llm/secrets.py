@@ -47,16 +47,17 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
 # The base64 text of a key: long runs, also when quoted, indented or with escaped line breaks, and a short last line.
-# Repeats are possessive, so that a long key needs no stack, and limited, so that other base64 text is passed quickly.
+# Repeats are possessive, so that a long key needs no stack. Without a BEGIN line they are limited, so that other base64
+# text is passed quickly.
 _BREAK = r"""(?:[\s>"',]|\\[nrt])"""
-_BODY = rf"(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+){{1,256}}+"
+_RUN = rf"(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)"
 _LAST = rf"(?:(?:[\r\n]|\\[nr]){_BREAK}*+[A-Za-z0-9+/]{{1,15}}+={{0,2}}+(?=[ \"',]*+(?:[\r\n\\]|$)))?+"
 _BEGIN, _END = (rf"-----{side} [A-Z ]*PRIVATE KEY-----" for side in ("BEGIN", "END"))
 _HEADERS = rf"(?:{_BREAK}*+(?:Proc-Type|DEK-Info): ?[^\s\\]*+)*+"
 # A key whose BEGIN or END line is cut off is still one.
 PRIVATE_KEY = (
-    rf"{_BEGIN}(?:(?:[^-]++|-(?!----))*+{_END}|{_HEADERS}(?:{_BODY}{_LAST})?+)"
-    rf"|(?:(?<![A-Za-z0-9+/=\\])|(?<=\\[nrt])){_BODY}(?:{_BREAK}++[A-Za-z0-9+/=]{{1,15}}+)?+{_BREAK}*+{_END}"
+    rf"{_BEGIN}(?:(?:[^-]++|-(?!----))*+{_END}|{_HEADERS}(?:{_RUN}++{_LAST})?+)"
+    rf"|(?:(?<![A-Za-z0-9+/=\\])|(?<=\\[nrt])){_RUN}{{1,256}}+(?:{_BREAK}++[A-Za-z0-9+/=]{{1,15}}+)?+{_BREAK}*+{_END}"
 )
 RULES = (
     *BASE_RULES,
