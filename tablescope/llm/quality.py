@@ -77,10 +77,14 @@ def host_verdicts(measured: DataFrame, host: str, failed: Column, max_rate: floa
         F.count("*").alias("host_docs"), F.count_if(failed).alias("host_failures")
     )
     rate = F.col("host_failures") / F.col("host_docs")
-    fit = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread")).first()
+    fit = hosts.agg(
+        F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"), F.avg(1 / F.col("host_docs")).alias("chance")
+    ).first()
     mean = min(max(fit["mean"] or 0.0, 1e-3), 1 - 1e-3)
-    # Method of moments; without spread between hosts the prior weighs as much as 1,000 documents.
-    weight = min(max(mean * (1 - mean) / fit["spread"] - 1, 1.0), 1000.0) if fit["spread"] else 1000.0
+    # Method of moments. Rates of small hosts also differ by chance, which says nothing about hosts. Without any other
+    # spread between hosts the prior weighs as much as 1,000 documents.
+    spread = (fit["spread"] or 0.0) - mean * (1 - mean) * (fit["chance"] or 0.0)
+    weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
     shrunk = (F.col("host_failures") + mean * weight) / (F.col("host_docs") + weight)
     return hosts.withColumn("host_rate", shrunk).withColumn("host_rejected", shrunk > max_rate)
 
