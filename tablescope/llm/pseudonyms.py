@@ -12,6 +12,8 @@ NULL text stays NULL; texts without personal data are returned unchanged.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(?\d{
 CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
 BEFORE_CARDS = "|".join((EMAIL, DATE, ADDRESS))
 
-# The Gregorian calendar repeats after 400 years of 146,097 = 189 * 773 days.
-CYCLE_START, CYCLE_DAYS, CYCLE_STEP = "1800-01-01", 146_097, 773
+# The Gregorian calendar repeats after 400 years of 146,097 = 189 * 773 days. Dates stay in their 400 years.
+CYCLE_START, CYCLE_DAYS, CYCLE_STEP = "2000-01-01", 146_097, 773
+KEY_SETTING = "spark.tablescope.pseudonyms.key"
 
 
 def permute(values: Column, radices: Column, key: str) -> Column:
@@ -68,6 +71,18 @@ def _letters(value: Column, key: str) -> Column:
     return F.array_join(back, "")
 
 
+def _refilled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits``, in order; separators stay."""
+
+    def step(done: Column, c: Column) -> Column:
+        digit = c.rlike("[0-9]")
+        out = F.concat(done["out"], F.when(digit, F.substring(digits, done["at"], F.lit(1))).otherwise(c))
+        return F.struct((done["at"] + digit.cast("int")).alias("at"), out.alias("out"))
+
+    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(F.split(value, ""), start, step, lambda done: done["out"])
+
+
 def _luhn_sum(digits: Column) -> Column:
     """Sum of the Luhn check over a number's digits, the last one counting once."""
 
@@ -103,10 +118,11 @@ def _personal(text: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """All digits but the last permuted, the last one making the check valid; failing numbers stay."""
-    body = _letters(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    total = _luhn_sum(F.concat(F.regexp_replace(body, r"\D", ""), F.lit("0")))
-    valid = _luhn_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0
-    return F.when(valid, F.concat(body, ((10 - total % 10) % 10).cast("string"))).otherwise(value)
+    digits = F.regexp_replace(value, r"\D", "")
+    body = _letters(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    total = _luhn_sum(F.concat(body, F.lit("0")))
+    new = F.concat(body, ((10 - total % 10) % 10).cast("string"))
+    return F.when(_luhn_sum(digits) % 10 == 0, _refilled(value, new)).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -116,22 +132,24 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.pmod(F.datediff(value.try_cast("date"), F.lit(CYCLE_START).cast("date")), F.lit(CYCLE_DAYS))
+    days = F.datediff(value.try_cast("date"), F.lit(CYCLE_START).cast("date"))
+    day = F.pmod(days, F.lit(CYCLE_DAYS))
     halves = F.array(F.floor(day / CYCLE_STEP).cast("int"), (day % CYCLE_STEP).cast("int"))
     moved = permute(halves, F.array(F.lit(CYCLE_DAYS // CYCLE_STEP), F.lit(CYCLE_STEP)), key)
-    new = F.date_add(F.lit(CYCLE_START).cast("date"), F.get(moved, 0) * CYCLE_STEP + F.get(moved, 1))
+    new = F.date_add(F.lit(CYCLE_START).cast("date"), days - day + F.get(moved, 0) * CYCLE_STEP + F.get(moved, 1))
     return F.coalesce(new.cast("string"), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one value found; numbers and dates that are not valid stay."""
     country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D))?", 0)
+    rest = F.substring(value, F.length(country) + 1, F.length(value))
     return (
         F.when(value.contains("@"), F.concat(_letters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(value.rlike(f"^{DATE}$"), _date(value, key))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
-        .otherwise(F.concat(country, _letters(F.substring(value, F.length(country) + 1, F.length(value)), key)))
+        .otherwise(F.concat(country, _refilled(rest, _letters(F.regexp_replace(rest, r"\D", ""), key))))
     )
 
 
@@ -147,7 +165,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumns({"text": text, "n_personal": count})
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
-    """Every document with its personal data replaced; pass a secret ``key`` for data that leaves the house."""
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    ``key`` defaults to the session's ``spark.tablescope.pseudonyms.key``. Where that is unset, a new key is drawn:
+    equal values are then linked within this result, but not with those of other runs.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonymise(docs, key)
