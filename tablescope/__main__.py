@@ -22,10 +22,10 @@ LOADERS = {"raw_patients", "raw_weather", "typed_search"}
 
 def analyses() -> dict:
     """Every named analysis: ``name -> fn(spark, data_dir, **params)``."""
-    from tablescope.plans import books, customers, export_log, mart, outbreak, overview, panels, patients, search, stations, streams, triangles, weather
+    from tablescope.plans import books, customers, export_log, forecast, mart, outbreak, overview, panels, patients, search, stations, streams, triangles, weather
 
     found = {}
-    for module in (books, customers, export_log, mart, outbreak, overview, panels, patients, search, stations, streams, triangles, weather):
+    for module in (books, customers, export_log, forecast, mart, outbreak, overview, panels, patients, search, stations, streams, triangles, weather):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 INDEPENDENT = 1e-10
 
 
-def _swept(matrix: DataFrame, size: int, terms: int) -> DataFrame:
+def swept(matrix: DataFrame, size: int, terms: int) -> DataFrame:
     """Sweep the first ``terms`` columns of the symmetric matrix in columns ``m0_0`` to ``m{size-1}_{size-1}``.
 
     Then the upper left block is the terms' inverse, the last column holds their
@@ -64,7 +64,7 @@ def least_squares(df: DataFrame, target: str, measures) -> DataFrame:
         "n", *(f"avg{i}" for i in range(last + 1)), *(f"scale{i}" for i in range(last)), F.col(f"c{last}_{last}").alias("variance"),
         *((F.col(f"c{min(i, j)}_{max(i, j)}") / F.col(f"scale{i}") / F.col(f"scale{j}")).alias(f"m{i}_{j}") for i, j in cells),
     )
-    solved = _swept(matrix, last + 1, last)
+    solved = swept(matrix, last + 1, last)
 
     slopes = [F.col(f"m{i}_{last}") / F.col(f"scale{i}") for i in range(last)]
     left = F.col(f"m{last}_{last}")

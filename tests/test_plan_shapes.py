@@ -11,7 +11,7 @@ import pytest
 
 from conftest import data_root
 from tablescope.plans import (
-    books, customers, export_log, outbreak, overview, panels, patients, search, stations, triangles, weather,
+    books, customers, export_log, forecast, outbreak, overview, panels, patients, search, stations, triangles, weather,
 )
 
 # Analyses that write files when called; their plans are checked elsewhere.
@@ -45,7 +45,7 @@ def folder() -> str:
 
 
 def _analyses():
-    for module in (books, customers, export_log, outbreak, overview, panels, patients, search, stations, triangles, weather):
+    for module in (books, customers, export_log, forecast, outbreak, overview, panels, patients, search, stations, triangles, weather):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in WRITERS | WITH_PYTHON:
                 params = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
