@@ -2,10 +2,11 @@
 
 Spark's text writer produces an archive as one gzip stream over the whole file:
 small, but a reader must inflate everything before the record it wants. The
-normaliser inflates each such stream once and rewrites every record as a gzip
-member of its own, with an index of archive, offset and length beside it. The
-members of an archive, joined by offset, are a WARC file that standard readers
-open; through the index a single record is read alone.
+normaliser inflates each such stream once, rewrites every record as a gzip member
+of its own into a new archive, and keeps an index of archive, offset and length
+beside them. Standard readers open the new archives, and with the index a single
+record is read alone. Streams are read and written in pieces, so a task holds one
+record at a time, however large its archive.
 
 Pages with equal payloads of ``least_revisit`` bytes or more are stored once:
 the largest ``page_id`` is the response, the others revisit it. NULL HTML counts
@@ -18,10 +19,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +34,8 @@ from .tables import read_corpus
 
 LINE = "\r\n"
 CHUNK = 1 << 20
-MEMBERS = "archive string, offset bigint, length bigint, record_id string, member binary"
+SPAN = 8 << 20  # bytes of archives that a task reads back
+INDEX = "archive string, offset bigint, length bigint, record_id string"
 RECORDS = "page_id bigint, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
 
 
@@ -74,16 +79,18 @@ def write_archives(records: DataFrame, folder: str) -> None:
     records.write.option("lineSep", LINE * 2).option("compression", "gzip").text(folder)
 
 
-def inflated(stream: bytes) -> Iterator[bytes]:
-    """Chunks of a gzip file's content, whether it has one member or many."""
-    view = memoryview(stream)
-    while len(view):
+def inflated(stream: BinaryIO) -> Iterator[bytes]:
+    """Pieces of a gzip file's content, whether it has one member or many."""
+    data = stream.read(CHUNK)
+    while data:
         unzip = zlib.decompressobj(31)
         while not unzip.eof:
-            if not len(view):
+            piece = unzip.decompress(data, CHUNK)
+            if not data and not piece and not unzip.eof:
                 raise EOFError("the gzip stream ends inside a member")
-            yield unzip.decompress(view[:CHUNK])
-            view = view[CHUNK:] if not unzip.eof else view[min(CHUNK, len(view)) - len(unzip.unused_data) :]
+            yield piece
+            data = unzip.unused_data if unzip.eof else unzip.unconsumed_tail or stream.read(CHUNK)
+        data = data or stream.read(CHUNK)
 
 
 def split_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
@@ -107,29 +114,41 @@ def split_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
         raise EOFError("the archive ends inside a record")
 
 
-def normalise(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives in ``folder`` as a gzip member with its offset in the new archive."""
-    schema = pa.schema(
-        [("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("record_id", pa.string()), ("member", pa.binary())]
-    )
+def located(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a file that Spark names; tasks write and read parts of it there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def normalise(spark: SparkSession, streams: str, folder: str) -> DataFrame:
+    """Rewrite the archives in ``streams`` into ``folder``, one gzip member per record, and list the members.
+
+    Every attempt at an archive writes a file with a name of its own. The rows
+    name the archives that count; a lost attempt may leave an unfinished file, which no row names.
+    Write the rows to a table before using them: computing them again writes the archives again.
+    """
+    target, path = located(folder)
+    target.create_dir(path)
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                archive, offset, rows, held = path.as_py().rpartition("/")[2], 0, [], 0
-                for record in split_records(inflated(content.as_buffer())):
-                    member = gzip.compress(record, 6, mtime=0)
-                    record_id = re.search(rb"(?i)\r\nWARC-Record-ID: *(\S+)", record)[1].decode()
-                    rows.append((archive, offset, len(member), record_id, member))
-                    offset, held = offset + len(member), held + len(member)
-                    if held > CHUNK:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                        rows, held = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
-    return files.select("path", "content").mapInArrow(members, MEMBERS)
+            for stream in batch.column("path").to_pylist():
+                name = f"{stream.rpartition('/')[2].partition('.')[0]}-{uuid.uuid4().hex[:8]}.warc.gz"
+                source, source_path = located(stream)
+                target, path = located(f"{folder}/{name}")
+                offset, ids, offsets, lengths = 0, [], [], []
+                with source.open_input_stream(source_path, compression=None) as old, target.open_output_stream(path, compression=None) as new:
+                    for record in split_records(inflated(old)):
+                        member = gzip.compress(record, 6, mtime=0)
+                        new.write(member)
+                        ids.append(re.search(rb"(?i)\r\nWARC-Record-ID: *(\S+)", record)[1].decode())
+                        offsets.append(offset)
+                        lengths.append(len(member))
+                        offset += len(member)
+                columns = zip(([name] * len(ids), offsets, lengths, ids), (pa.string(), pa.int64(), pa.int64(), pa.string()))
+                yield pa.RecordBatch.from_arrays([pa.array(*c) for c in columns], [c.split()[0] for c in INDEX.split(", ")])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(streams)
+    return files.select("path").mapInArrow(rewrite, INDEX)
 
 
 def parse_record(record: bytes) -> tuple:
@@ -148,29 +167,48 @@ def parse_record(record: bytes) -> tuple:
     return page("WARC-Record-ID"), "response", None, hashlib.sha1(payload).hexdigest(), len(payload), payload
 
 
-def read_records(members: DataFrame) -> DataFrame:
-    """The records in ``member``, each inflated on its own; digests of responses are taken anew."""
+def read_records(index: DataFrame, folder: str) -> DataFrame:
+    """The records that ``index`` lists, each read from its archive in ``folder`` by offset and length alone.
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
-        names = [column.split()[0] for column in RECORDS.split(", ")]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                found = [parse_record(gzip.decompress(m.as_buffer())) for m in batch.column("member").slice(at, 500)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+    Digests of responses are taken anew. Neighbouring records are read by one task.
+    """
+    types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
+    names = [column.split()[0] for column in RECORDS.split(", ")]
 
-    return members.select("member").mapInArrow(parsed, RECORDS)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, archive, found, held = None, None, [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["archive"] != name:
+                    if archive:
+                        archive.close()
+                    name = row["archive"]
+                    files, path = located(f"{folder}/{name}")
+                    archive = files.open_input_file(path)
+                record = gzip.decompress(archive.read_at(row["length"], row["offset"]))
+                found.append(parse_record(record))
+                held += len(record)
+                if held > CHUNK:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+                    found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+        if archive:
+            archive.close()
+
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SPAN
+    placed = index.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
+    return placed.select("archive", "offset", "length").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive every page, normalise the archives, and list the records read back.
 
     ``folder`` must not exist; it gets ``streams`` (archives as first written),
-    ``members`` (normalised) and ``index`` (archive, offset, length and record).
+    ``archives`` (normalised) and ``index`` (archive, offset, length and record).
     """
     folder = folder or new_folder(spark, "warc")
     write_archives(page_records(read_corpus(spark, data_dir, "pages")), f"{folder}/streams")
-    normalise(spark, f"{folder}/streams").write.parquet(f"{folder}/members")
-    members = spark.read.schema(MEMBERS).parquet(f"{folder}/members")
-    members.drop("member").write.parquet(f"{folder}/index")
-    return read_records(members).drop("payload")
+    normalise(spark, f"{folder}/streams", f"{folder}/archives").write.parquet(f"{folder}/index")
+    index = spark.read.schema(INDEX).parquet(f"{folder}/index")
+    return read_records(index, f"{folder}/archives").drop("payload")
