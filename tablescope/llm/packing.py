@@ -74,12 +74,15 @@ class LevelPacker:
                 yield from window
 
 
-def _word_encoder(tokenizer: dict):
-    """Function from a word to its ids as bytes, for a byte-level vocabulary numbered in merge order."""
-    specials = special_tokens(tokenizer)
+def _merge_ranks(tokenizer: dict, specials: dict[str, int]) -> dict[bytes, int]:
+    """The tokens' bytes and ids: all that tasks need of a byte-level vocabulary numbered in merge order."""
     value = {letter: byte for byte, letter in enumerate(byte_letters())}
     vocabulary = tokenizer["model"]["vocab"].items()
-    ranks = {bytes(map(value.__getitem__, text)): token for text, token in vocabulary if text not in specials}
+    return {bytes(map(value.__getitem__, text)): token for text, token in vocabulary if text not in specials}
+
+
+def _word_encoder(ranks: dict[bytes, int], specials: dict[str, int]):
+    """Function from a word to its ids as bytes."""
     encoding = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(word: str) -> bytes:
@@ -95,11 +98,13 @@ def pack(docs: DataFrame, tokenizer: dict, size: int = 1024, end_id: int = 0) ->
     ``ids`` holds a piece's tokens as little-endian unsigned 32-bit numbers,
     ``start`` the tokens of its document before it, ``offset`` those of its window.
     """
-    words = split_words(F.coalesce("text", F.lit("")), WORD, special_tokens(tokenizer))
+    specials = special_tokens(tokenizer)
+    ranks = _merge_ranks(tokenizer, specials)
+    words = split_words(F.coalesce("text", F.lit("")), WORD, specials)
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, cache, packer = _word_encoder(tokenizer), {}, LevelPacker(size)
+        encode, cache, packer = _word_encoder(ranks, specials), {}, LevelPacker(size)
         schema = pa.schema(
             [(name, pa.binary() if kind == "binary" else pa.int64()) for name, kind in map(str.split, PIECES.split(", "))]
         )

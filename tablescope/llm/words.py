@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Unicode white space, spelled out because Java's \s knows ASCII only.
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 T = TypeVar("T")
 
 
