@@ -33,6 +33,7 @@ WORD = (
 )
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 ROWS = 500
+CACHED_WORDS = 100_000  # encoding a word again costs little here
 
 
 class LevelPacker:
@@ -126,7 +127,7 @@ def pack(docs: DataFrame, tokenizer: dict, size: int = 1024, end_id: int = 0) ->
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                encoded = encoded_rows(part.column("words"), encode, cache)
+                encoded = encoded_rows(part.column("words"), encode, cache, CACHED_WORDS)
                 for doc_id, row in zip(part.column("doc_id").to_pylist(), encoded):
                     ids = b"".join(row) + end
                     total = len(ids) // 4

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Unicode white space, spelled out because Java's \s knows ASCII only.
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 500_000
 T = TypeVar("T")
 
 
@@ -59,10 +59,10 @@ def split_words(text: Column, pattern: str, specials: dict[str, int], prepare: C
     return F.when(text.rlike(either), F.flatten(parts)).otherwise(words(text))
 
 
-def encoded_rows(words: pa.Array, encode: Callable[[str], T], cache: dict[str, T]) -> Iterator[list[T]]:
-    """For each list of words, the words' encodings; ``cache`` carries them from batch to batch."""
+def encoded_rows(words: pa.Array, encode: Callable[[str], T], cache: dict[str, T], most: int = CACHED_WORDS) -> Iterator[list[T]]:
+    """For each list of words, the words' encodings; ``cache`` carries them from batch to batch, until it holds over ``most``."""
     coded = pc.list_flatten(words).dictionary_encode()
-    if len(cache) > CACHED_WORDS:
+    if len(cache) > most:
         cache.clear()
     table = []
     for word in coded.dictionary.to_pylist():
