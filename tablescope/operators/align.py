@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from .stats import mean, pearson
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to ``spark.sql.shuffle.partitions`` tasks, for grouping by keys that hardly repeat.
+
+    Later groupings by these and more columns need no further shuffle. The number of tasks is
+    fixed, as small shuffled data can take much memory once grouped, and tasks are merged by its size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def count_by(df: DataFrame, keys, name: str) -> DataFrame:
     """Rows per key, repeats included: ``(*keys, name)``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

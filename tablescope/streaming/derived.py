@@ -20,7 +20,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.align import dealt
+
 Derive = Callable[[DataFrame], DataFrame]
+# Most files of a month that one batch adds.
+FILES_A_MONTH = 16
 
 
 def _later(month: str, by: int) -> str:
@@ -42,7 +46,10 @@ def maintain(facts: DataFrame, derive: Derive, output: str, checkpoint: str, rea
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.distinct().write.mode("append").partitionBy("month").parquet(f"{output}/facts")
+        new_facts = dealt(batch, *batch.columns).distinct()
+        # Dealt again by month, so that a month gets few files.
+        spread = F.pmod(F.xxhash64(*batch.columns), F.lit(FILES_A_MONTH))
+        new_facts.repartition("month", spread).write.mode("append").partitionBy("month").parquet(f"{output}/facts")
         new = {row.month for row in batch.select("month").distinct().collect()}
         batch.unpersist()
         changed = sorted({_later(month, by) for month in new for by in range(reach + 1)})
@@ -50,8 +57,8 @@ def maintain(facts: DataFrame, derive: Derive, output: str, checkpoint: str, rea
             return
         needed = sorted({_later(month, -by) for month in changed for by in range(reach + 1)})
         version = F.lit(f"{batch_id:012}-{uuid.uuid4().hex}")
-        known = spark.read.schema(schema).parquet(f"{output}/facts").where(F.col("month").isin(needed)).distinct()
-        results = derive(known).where(F.col("month").isin(changed)).withColumn("version", version)
+        known = spark.read.schema(schema).parquet(f"{output}/facts").where(F.col("month").isin(needed))
+        results = derive(dealt(known, *known.columns).distinct()).where(F.col("month").isin(changed)).withColumn("version", version)
         results.write.mode("append").parquet(f"{output}/results")
         months = spark.range(1).select(F.explode(F.array(*map(F.lit, changed))).alias("month"))
         months.withColumn("version", version).write.mode("append").parquet(f"{output}/months")

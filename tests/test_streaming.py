@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_root, duck_rows, spark_rows
 from tablescope.operators import quality
 from tablescope.plans import streams
-from tablescope.streaming import changelog, jobs
+from tablescope.streaming import changelog, derived, jobs
 
 
 def split_halves(spark, folder, table):
@@ -123,6 +123,22 @@ def test_derived_results_resume_replay_and_change(spark, scratch, name):
     assert_same_rows(run(), expected())
 
 
+def test_known_facts_are_shuffled_before_they_are_made_distinct(spark, scratch):
+    """Hardly any fact repeats, so grouping them where they are read would hold nearly all of a task in memory."""
+    plans = []
+
+    def derive(facts):
+        plans.append(facts._jdf.queryExecution().executedPlan().toString())
+        return jobs.outbreak_alarms(facts)
+
+    rows = jobs.source(spark, *streams.landing(spark, str(data_root() / "sf0.001"), "patient_info"))
+    derived.maintain(jobs.dated_cases(rows), derive, f"{scratch}/out", f"{scratch}/checkpoint", reach=1)
+    lines = plans[-1].splitlines()
+    shuffle = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert "FileScan parquet" in "".join(lines[shuffle:])
+    assert not any("Aggregate" in line for line in lines[shuffle:])
+
+
 def duck_folders(landing, tables):
     con = duckdb.connect()
     for table in tables:
