@@ -2,6 +2,10 @@
 
 A reading sent twice counts once, and corrected readings of one day are
 averaged, so no station weighs more for having sent more rows.
+
+Nearly all readings differ, so aggregating them before a shuffle would only fill
+memory. They are dealt by station and day first, and all steps up to a station's
+mean follow in place.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import parse_date, parse_number
 from ..functions.sql import date_sql, fold_sql, mean_sql, number_sql
 from ..functions.text import fold
+from .align import dealt
 from .stats import mean
 
 
@@ -30,7 +35,8 @@ def readings(weather: DataFrame) -> DataFrame:
 
 def station_days(weather: DataFrame) -> DataFrame:
     """``(code, date, avg_temp)``: mean of a station's distinct temperatures of a day."""
-    return readings(weather).select("code", "date", "t").distinct().groupBy("code", "date").agg(mean("t").alias("avg_temp"))
+    temps = dealt(typed_readings(weather).select("code", "date", "t"), "code", "date").distinct()
+    return temps.groupBy("code", "date").agg(mean("t").alias("avg_temp"))
 
 
 def province_days(distinct_readings: DataFrame) -> DataFrame:

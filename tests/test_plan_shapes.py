@@ -112,3 +112,20 @@ def test_exact_summary_reads_the_table_once_more_for_its_quartiles(spark):
     """Counts for the quartiles are written when the summary is called; what is left scans the table once."""
     text = plan_text(weather.weather_summary(spark, folder()))
     assert len(re.findall(r"Location: .*weather\.parquet", text)) == 1
+
+
+@pytest.mark.parametrize(
+    "plan, table",
+    [
+        (stations.weather_level_shifts, "weather"),
+    ],
+)
+def test_rows_that_hardly_repeat_are_shuffled_before_they_are_grouped(spark, plan, table):
+    """Grouping them where they are read would hold nearly every row of a task in memory."""
+    lines = plan(spark, str(data_root() / "sf0.001"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and f"/{table}.parquet" in line]
+    assert scans
+    for scan in scans:
+        shuffle = max(i for i in range(scan) if "Exchange hashpartitioning" in lines[i])
+        assert "REPARTITION_BY_NUM" in lines[shuffle]
+        assert not any("Aggregate" in line for line in lines[shuffle:scan])
