@@ -30,7 +30,7 @@ def typed_readings(weather: DataFrame) -> DataFrame:
 
 def readings(weather: DataFrame) -> DataFrame:
     """The distinct ``typed_readings``."""
-    return typed_readings(weather).distinct()
+    return dealt(typed_readings(weather), "code", "date").distinct()
 
 
 def station_days(weather: DataFrame) -> DataFrame:

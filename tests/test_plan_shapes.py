@@ -117,6 +117,7 @@ def test_exact_summary_reads_the_table_once_more_for_its_quartiles(spark):
 @pytest.mark.parametrize(
     "plan, table",
     [
+        (export_log.export_latest_weather, "weather"),
         (stations.weather_level_shifts, "weather"),
     ],
 )
