@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_date, parse_number
 from ..functions.text import fold
+from ..operators.align import dealt
 from ..operators.regression import swept
 from ..operators.stats import mean
 from ..operators.temperature import province_days, readings
@@ -29,9 +30,8 @@ CAUTION = 50.0
 
 def _cases(patients: DataFrame) -> DataFrame:
     """``(province, date, n)``: patients by first day of confirmation and smallest province."""
-    firsts = patients.groupBy("patient_id").agg(
-        F.min(parse_date("confirmed_date")).alias("date"), F.min(fold("province")).alias("province")
-    )
+    typed = patients.select("patient_id", parse_date("confirmed_date").alias("date"), fold("province").alias("province"))
+    firsts = dealt(typed, "patient_id").groupBy("patient_id").agg(F.min("date").alias("date"), F.min("province").alias("province"))
     return firsts.dropna(subset=["date", "province"]).groupBy("province", "date").agg(F.count(F.lit(1)).alias("n"))
 
 

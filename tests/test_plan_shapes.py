@@ -119,6 +119,8 @@ def test_exact_summary_reads_the_table_once_more_for_its_quartiles(spark):
     [
         (export_log.export_latest_weather, "weather"),
         (stations.weather_level_shifts, "weather"),
+        (forecast.case_forecast_backtest, "weather"),
+        (forecast.case_forecast_backtest, "patient_info"),
     ],
 )
 def test_rows_that_hardly_repeat_are_shuffled_before_they_are_grouped(spark, plan, table):
