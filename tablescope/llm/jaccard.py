@@ -9,7 +9,8 @@ enough, and looks the survivors up in the long lists by binary search.
 The lists are cut into tasks without losing a link:
 
 1. A document with a partner shares most of its shingles. Shingles are counted
-   over the corpus, and documents that share too few are finished.
+   over the corpus, and documents that share too few are finished. The answer is one
+   flag per shingle counted, so it grows with the texts, however many tasks count.
 2. Of two similar documents, the rarest shingles overlap, whatever table of
    counts defines rareness; one of fixed size does. Documents that meet in such a
    shingle are connected, and each connected group is searched in one task; small groups are pooled, and a large one is cut into
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ GROUP = 4096
 COUNTERS = 1 << 22
 PACKETS = "part int, hashes binary, texts binary, sizes binary"
 _PACKETS = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("texts", pa.binary()), ("sizes", pa.binary())])
+SLICED = f"slice bigint, {PACKETS}, places binary"
+_SLICED = pa.schema([("slice", pa.int64()), *_PACKETS, ("places", pa.binary())])
 
 
 def needed(size, percent: int):
@@ -46,59 +50,67 @@ def needed(size, percent: int):
     return -(-percent * size // 100)
 
 
-def _packets(rows: Iterator[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PACKETS)], schema=_PACKETS)
+def _packets(rows: Iterator[tuple], schema: pa.Schema = _PACKETS) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _counted(texts: DataFrame, parts: int) -> DataFrame:
-    """Packets of the shingle hashes in the lower half of their range, dealt by hash, and
-    packets of part -1 with every text's number of shingles, in all and in that half."""
+    """Packets of the shingle hashes in the lower half of their range, dealt by hash, from numbered slices of the texts.
+
+    A packet of part -1 has every text's number of shingles, in all and in that half, and
+    the place in the slice of the text that each hash is from, in the order of the other packets.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                sets, ids = list(shingle_sets(rows.column("text"))), rows.column("text_id").to_numpy()
-                low = [s[: np.searchsorted(s, np.uint64(1 << 63))] for s in sets]
-                sizes = np.array([(len(s), len(h)) for s, h in zip(sets, low)], np.int32).reshape(-1, 2)
-                hashes, owners = np.concatenate([*low, np.empty(0, np.uint64)]), np.repeat(ids, sizes[:, 1])
-                part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-                packed = ((p, h, t, b"") for p, h, t in dealt(part, hashes.astype(np.uint32), owners))
-                yield _packets([(-1, b"", ids.tobytes(), sizes.tobytes()), *packed])
+        cut = (rows for batch in batches for rows in slices(batch, "text"))
+        for number, rows in enumerate(cut, TaskContext.get().partitionId() << 32):
+            sets, ids = list(shingle_sets(rows.column("text"))), rows.column("text_id").to_numpy()
+            low = [s[: np.searchsorted(s, np.uint64(1 << 63))] for s in sets]
+            sizes = np.array([(len(s), len(h)) for s, h in zip(sets, low)], np.int32).reshape(-1, 2)
+            hashes = np.concatenate([*low, np.empty(0, np.uint64)])
+            places = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes[:, 1])
+            part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            packed = list(dealt(part, hashes.astype(np.uint32), ids[places], places))
+            whole = (number, -1, b"", ids.tobytes(), sizes.tobytes(), b"".join(row[3] for row in packed))
+            yield _packets([whole, *((number, p, h, t, b"", b"") for p, h, t, _ in packed)], _SLICED)
 
-    return texts.mapInArrow(count, PACKETS)
+    return texts.mapInArrow(count, SLICED)
 
 
-def _sizes(packets: DataFrame) -> DataFrame:
-    """``text_id``, ``size`` and ``low_size`` of every text counted."""
+def _answers(packets: DataFrame) -> DataFrame:
+    """For every packet of hashes one row, whose ``shared`` has a byte per hash: 1 if another text has it too."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sizes = joined(batch.column("texts"), np.int64), joined(batch.column("sizes"), np.int32).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(sizes[:, 0].copy()), pa.array(sizes[:, 1].copy())], ["text_id", "size", "low_size"]
-            )
+    def answer(table: pa.Table) -> pa.Table:
+        hashes, texts = joined(table["hashes"], np.uint32), joined(table["texts"], np.int64)
+        order = np.lexsort((texts, hashes))
+        hashes, texts = hashes[order], texts[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        ends = np.append(starts[1:], len(hashes))
+        shared = np.empty(len(hashes), bool)
+        shared[order] = np.repeat(texts[starts] != texts[ends - 1], ends - starts)  # copies of a text count once
+        bounds = np.cumsum([0, *(len(h) // 4 for h in table["hashes"].to_pylist())]).tolist()
+        flags = pa.array([shared[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        return pa.table({"slice": table["slice"], "part": table["part"], "shared": flags})
 
-    return packets.filter("part = -1").mapInArrow(unpack, "text_id bigint, size int, low_size int").distinct()
+    hashes = packets.filter("part >= 0").select("slice", "part", "hashes", "texts")
+    return hashes.groupBy("part").applyInArrow(answer, "slice bigint, part int, shared binary")
 
 
 def _shared(packets: DataFrame) -> DataFrame:
-    """``text_id`` and ``shared``: how many of its counted shingles another text has too."""
+    """``text_id``, ``size``, ``low_size`` and ``shared`` of every text: its shingles, those counted,
+    and how many of these another text has too."""
 
-    def count(table: pa.Table) -> pa.Table:
-        hashes, texts = joined(table["hashes"], np.uint32), joined(table["texts"], np.int64)
-        order = np.lexsort((texts, hashes))
-        hashes, texts = hashes[order], texts[order]
-        fresh = np.ones(len(hashes), bool)  # copies of a text count once
-        fresh[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
-        hashes, texts = hashes[fresh], texts[fresh]
-        again = hashes[1:] == hashes[:-1]
-        several = np.append(again, False) | np.append(False, again)
-        ids, shared = np.unique(texts[several], return_counts=True)
-        return pa.table({"text_id": ids, "shared": shared.astype(np.int64)})
+    def add(whole: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, sizes = joined(whole["texts"], np.int64), joined(whole["sizes"], np.int32).reshape(-1, 2)
+        places = joined(whole["places"], np.min_scalar_type(len(ids)))
+        flags = joined(answers.sort_by("part")["shared"], np.bool_)
+        shared = np.bincount(places[flags], minlength=len(ids)).astype(np.int32)
+        return pa.table({"text_id": ids, "size": sizes[:, 0].copy(), "low_size": sizes[:, 1].copy(), "shared": shared})
 
-    counted = packets.filter("part >= 0").groupBy("part").applyInArrow(count, "text_id bigint, shared bigint")
-    return counted.groupBy("text_id").agg(F.sum("shared").alias("shared"))
+    whole = packets.filter("part = -1").select("slice", "texts", "sizes", "places").groupBy("slice")
+    added = whole.cogroup(_answers(packets).groupBy("slice"))
+    return added.applyInArrow(add, "text_id bigint, size int, low_size int, shared int").distinct()
 
 
 def _frequencies(sets: DataFrame, parts: int) -> np.ndarray:
@@ -250,11 +262,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), "text")
     packets = written(_counted(texts.select("text_id", "text"), parts), "shingle-counts")
     firsts = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("n_docs"))
-    sizes = written(_sizes(packets).join(firsts, "text_id"), "shingle-sizes")
+    sizes = written(_shared(packets).join(firsts, "text_id"), "shingle-sizes")
 
-    unshared = F.col("low_size") - F.coalesce("shared", F.lit(0))
-    hopeful = sizes.filter("size > 0").join(_shared(packets), "text_id", "left")
-    hopeful = hopeful.filter(unshared <= F.col("size") - F.ceil(percent * F.col("size") / 100))
+    unshared = F.col("low_size") - F.col("shared")
+    hopeful = sizes.filter("size > 0").filter(unshared <= F.col("size") - F.ceil(percent * F.col("size") / 100))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
