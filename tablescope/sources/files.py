@@ -2,8 +2,9 @@
 
 Writers never overwrite: the default save mode fails when the target folder
 exists. Every output is a folder of part files written in parallel, one per
-partition; ``single_file=True`` shuffles to one partition first, which is
-serial and meant only for small exports.
+partition. ``single_file=True`` leaves one part file. For CSV on mounted storage
+it is joined from parts by many tasks; elsewhere, and for Parquet, one task
+writes it from all rows, which is meant only for small exports.
 
 CSV comes in two flavours:
 
@@ -17,6 +18,12 @@ CSV comes in two flavours:
 
 from __future__ import annotations
 
+import math
+import os
+import shutil
+from collections import defaultdict
+from glob import escape, glob
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,6 +51,9 @@ _LOSSLESS_READ = {
 }
 
 
+# Bytes of a joined file that one task writes.
+BLOCK = 1 << 25
+
 # Texts that could be read back as the marker: they get one more backslash on the way out.
 _MARKER_LIKE = r"^\\+N\z"
 
@@ -95,11 +105,80 @@ def write_csv(
     partitions: int | None = None,
 ) -> None:
     """Write headered CSV into a new folder; fails if the folder exists."""
-    out = _shape(_escape_markers(df) if lossless else df, single_file, partitions)
-    writer = out.write.mode("errorifexists").option("header", "true")
-    if lossless:
-        writer = writer.options(**_LOSSLESS_WRITE)
-    writer.csv(path)
+    out = _escape_markers(df) if lossless else df
+    options = {"header": "true", **(_LOSSLESS_WRITE if lossless else {})}
+    folder = _mounted(df.sparkSession, path) if single_file else None
+    if folder:
+        _write_joined_csv(out, path, folder, options)
+    else:
+        _shape(out, single_file, partitions).write.mode("errorifexists").options(**options).csv(path)
+
+
+def _mounted(spark: SparkSession, path: str) -> str | None:
+    """``path`` as plain file functions take it, or None if it is not on mounted storage."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = files.makeQualified(folder).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _write_joined_csv(df: DataFrame, path: str, folder: str, options: dict[str, str]) -> None:
+    """Write one headered CSV file without bringing all rows to one task.
+
+    Spark writes the header line to the new folder and the rows, in parallel,
+    to part files in a sub-folder that readers skip. The joined file then takes
+    the place of the header's, and the folder is marked as complete.
+    """
+    unmarked = {**options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    df.limit(0).write.mode("errorifexists").options(**unmarked).csv(path)
+    df.write.mode("errorifexists").options(**{**options, "header": "false"}).csv(f"{path}/_rows")
+    rows = f"{folder}/_rows"
+    (header,) = glob(f"{escape(folder)}/part-*")
+    _join_files(df.sparkSession, [header, *sorted(glob(f"{escape(rows)}/part-*"))], f"{rows}/joined")
+    for checksum in glob(f"{escape(folder)}/.part-*.crc"):
+        os.remove(checksum)
+    os.replace(f"{rows}/joined", header)
+    shutil.rmtree(rows)
+    open(f"{folder}/_SUCCESS", "x").close()
+
+
+def _join_files(spark: SparkSession, files: list[str], target: str) -> None:
+    """Move the contents of ``files``, one after another, into the new file ``target``, each task one block of it.
+
+    Blocks do not overlap, and a repeated task writes the same bytes to the
+    same place. An eighth of a large file is joined at a time and its parts are
+    then removed, so that the disk does not hold all rows twice.
+    """
+    blocks, end = defaultdict(list), 0
+    for file in files:
+        start, size = 0, os.path.getsize(file)
+        while start < size:
+            length = min(size - start, BLOCK - end % BLOCK)
+            blocks[end // BLOCK * BLOCK].append((file, start, length))
+            start, end = start + length, end + length
+
+    def fill(block: tuple[int, list[tuple[str, int, int]]]) -> None:
+        offset, slices = block
+        with open(target, "r+b") as joined:
+            joined.seek(offset)
+            for file, start, length in slices:
+                with open(file, "rb") as part:
+                    part.seek(start)
+                    if joined.write(part.read(length)) < length:
+                        raise EOFError(f"{file} is shorter than it was")
+
+    with open(target, "xb") as joined:
+        joined.truncate(end)
+    todo, kept = list(blocks.items()), list(files)
+    step = max(64, math.ceil(len(todo) / 8))
+    for first in range(0, len(todo), step):
+        some = todo[first : first + step]
+        spark.sparkContext.parallelize(some, len(some)).foreach(fill)
+        # The last file read may go on in the next block; those before it are done with.
+        done = kept.index(some[-1][1][-1][0])
+        for file in kept[:done]:
+            os.remove(file)
+        kept = kept[done:]
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

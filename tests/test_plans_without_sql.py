@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import data_root, duck
 from tablescope.operators import graph
 from tablescope.plans import books, overview, patients, search, weather
-from tablescope.sources import PATIENT_COLUMNS, read_csv, text_schema, write_csv
+from tablescope.sources import PATIENT_COLUMNS, files, read_csv, text_schema, write_csv
 
 SCALES = ("sf0.01", "odd")
 
@@ -170,6 +173,46 @@ def test_csv_export_refuses_an_existing_folder(spark, scratch):
         write_csv(df, f"{scratch}/csv")
 
 
+def test_single_csv_file_is_written_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "BLOCK", 100)
+    columns = ("id", 'a "b", c')
+    df = spark.range(0, 1000, 1, 8).select(F.col("id").alias(columns[0]), F.concat(F.lit("é, "), "id").alias(columns[1]))
+    folder = f"{scratch}/one file"
+    spark.sparkContext.setJobGroup(folder, "one CSV file")
+    write_csv(df, folder, single_file=True)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in sorted(tracker.getJobIdsForGroup(folder))]
+    tasks = [sum(tracker.getStageInfo(stage).numTasks for stage in job.stageIds) for job in jobs]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    done, name = sorted(n for n in os.listdir(folder) if not n.startswith("."))
+    assert done == "_SUCCESS"
+    size = os.path.getsize(f"{folder}/{name}")
+    assert tasks[:2] == [1, 8]  # the header line, then the rows
+    assert sum(tasks[2:]) == math.ceil(size / 100) > max(tasks[2:]) == 64
+    with open(f"{folder}/{name}", encoding="utf-8") as file:
+        assert file.read().count("\n") == 1001
+    back = read_csv(spark, folder)
+    assert tuple(back.columns) == columns
+    assert sorted(map(tuple, back.collect())) == sorted((str(i), f"é, {i}") for i in range(1000))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_csv(df, folder, single_file=True)
+    assert os.path.getsize(f"{folder}/{name}") == size
+
+
+@pytest.mark.parametrize("lossless", [False, True])
+def test_single_csv_file_equals_the_one_written_by_one_task(spark, scratch, lossless):
+    df = spark.createDataFrame(AWKWARD, text_schema([f"c{i}" for i in range(8)])).coalesce(1)
+    for name, rows in (("all", df), ("none", df.where("false"))):
+        written = []
+        for single in (True, False):
+            folder = f"{scratch}/{name}-{single}"
+            write_csv(rows, folder, single_file=single, lossless=lossless)
+            (part,) = Path(folder).glob("part-*")
+            written.append(part.read_bytes())
+        assert written[0] == written[1] and written[0].startswith((b"c0,c1", b'"c0","c1"'))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_patient_lossless_round_trip_is_identity(spark, scale, scratch):
     folder = str(data_root() / scale)
